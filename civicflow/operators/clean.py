@@ -156,7 +156,7 @@ def staged_request_rows(landing: DataFrame) -> DataFrame:
     return typed.withColumn("row_hash", request_fingerprint())
 
 
-def request_business_key() -> F.Column:
+def business_key_expr() -> F.Column:
     """The request id when present, else ``h:`` and an MD5 of address, category,
     description and opened date, so a fallback never equals a real id."""
     fallback = F.concat(F.lit("h:"), json_md5(address="address", category="category",

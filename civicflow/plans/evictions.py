@@ -261,3 +261,21 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
         return read_table(spark, base_dir, name)
     return constraint_rules(t("supervisor_ref"), t("seat_history"), t("district_ref"),
                             t("roster_sightings"), t("request_vectors"))
+
+
+REPORT_VIEW_NAME = "v_evictions_report"
+
+
+def report_snapshot_export(spark: SparkSession, base_dir: str, root: str | None = None,
+                           run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the report view (export enabled), then run once with export disabled.
+
+    Returns the version table: exactly one row, written after its snapshot.
+    """
+    from civicflow.session import scratch_path
+    from civicflow.sources.export import export_snapshot, versions
+    root = root or scratch_path(spark, "report-export")
+    view = eviction_report_view(spark, base_dir)
+    export_snapshot(spark, view, root, REPORT_VIEW_NAME, True, run_ts)
+    export_snapshot(spark, view, root, REPORT_VIEW_NAME, False, run_ts)
+    return versions(spark, root).select("exported_at", "source_view", "row_count")

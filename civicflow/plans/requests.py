@@ -9,7 +9,7 @@ from civicflow.functions.dates import month_start, utc_date
 from civicflow.functions.jsonx import canonical_json, extract_text_fields
 from civicflow.functions.text import normalize_address, trim_unicode
 from civicflow.operators.clean import (
-    STAGING_REQUEST_COLUMNS, request_business_key, request_fields, staged_request_rows,
+    STAGING_REQUEST_COLUMNS, business_key_expr, request_fields, staged_request_rows,
     type_request_fields,
 )
 from civicflow.operators.loads import (
@@ -46,7 +46,7 @@ def request_quarantine(landing_df: DataFrame, run_ts) -> DataFrame:
 
 
 def with_business_key(staging: DataFrame) -> DataFrame:
-    return staging.withColumn("business_key", request_business_key())
+    return staging.withColumn("business_key", business_key_expr())
 
 
 def new_request_core_rows(spark: SparkSession, staging: DataFrame, core: DataFrame,
@@ -111,7 +111,7 @@ def request_address_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     return addr.select("address", normalize_address("address").alias("normalized"))
 
 
-def request_business_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def request_business_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Business key of each staged request: its id, else a content hash."""
     return with_business_key(request_staging(spark, base_dir)).select("row_hash", "business_key")
 
