@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.dates import ISO_DATE
 from civicflow.functions.text import normalize_address, normalize_text
-from civicflow.functions.vectors import dot, unit
+from civicflow.functions.vectors import cosine, with_norm
 
 NEAR_MIN_COSINE = 0.98
 NEAR_MAX_DAYS = 3
@@ -61,20 +61,20 @@ def near_duplicates(candidates: DataFrame, min_cos: float = NEAR_MIN_COSINE,
     emitted under each day of its window, the later row under its own day,
     so the equi-join key (address, day) yields exactly the pairs in range.
     """
-    usable = candidates.where(F.col("address").isNotNull() & F.col("opened_date").isNotNull()) \
-        .select("emb_id", "address", "opened_date", unit("embedding").alias("u")) \
-        .where(F.col("u").isNotNull())
+    usable = with_norm(candidates.where(F.col("address").isNotNull() & F.col("opened_date").isNotNull())
+                       .select("emb_id", "address", "opened_date", "embedding"))
     early = usable.select(
         F.col("emb_id").alias("a_id"), F.col("address").alias("a_addr"),
-        F.col("opened_date").alias("a_date"), F.col("u").alias("a_u"),
+        F.col("opened_date").alias("a_date"), F.col("embedding").alias("a_v"), F.col("norm").alias("a_n"),
         F.explode(F.sequence(F.lit(0), F.lit(max_days))).alias("shift"))
     early = early.withColumn("day", F.date_add("a_date", F.col("shift"))).drop("shift")
     late = usable.select(F.col("emb_id").alias("b_id"), F.col("address").alias("b_addr"),
-                         F.col("opened_date").alias("b_date"), F.col("u").alias("b_u"))
+                         F.col("opened_date").alias("b_date"), F.col("embedding").alias("b_v"),
+                         F.col("norm").alias("b_n"))
     pairs = early.join(late, (F.col("a_addr") == F.col("b_addr")) & (F.col("day") == F.col("b_date")))
     pairs = pairs.where((F.col("a_date") < F.col("b_date"))
                         | ((F.col("a_date") == F.col("b_date")) & (F.col("a_id") < F.col("b_id"))))
-    pairs = pairs.withColumn("cosine", dot("a_u", "b_u")).where(F.col("cosine") > min_cos)
+    pairs = pairs.withColumn("cosine", cosine("a_v", "b_v", "a_n", "b_n")).where(F.col("cosine") > min_cos)
     best = earliest_partner(pairs.select("a_id", "a_date", "b_id", "cosine"))
     return best.select("emb_id", F.col("w.duplicate_of").alias("duplicate_of"), F.col("w.cosine").alias("cosine"))
 
