@@ -279,3 +279,159 @@ def report_snapshot_export(spark: SparkSession, base_dir: str, root: str | None
     export_snapshot(spark, view, root, REPORT_VIEW_NAME, True, run_ts)
     export_snapshot(spark, view, root, REPORT_VIEW_NAME, False, run_ts)
     return versions(spark, root).select("exported_at", "source_view", "row_count")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names.
+# They state each job's result independently of Spark and back the tests.
+
+EVICTION_TYPED_CTE = """
+extracted AS (
+  SELECT source_file, row_number, ingested_at,
+         json_extract_string(data, '$.case_number') AS case_number,
+         json_extract_string(data, '$.address') AS raw_address,
+         json_extract_string(data, '$.filing_date') AS raw_date,
+         json_extract_string(data, '$.reason') AS raw_reason,
+         json_extract_string(data, '$.district') AS raw_district
+  FROM eviction_landing),
+flagged AS (
+  SELECT *, (raw_date IS NULL OR raw_date = '') AS date_blank,
+            (raw_district IS NULL OR raw_district = '') AS district_blank
+  FROM extracted),
+typed_all AS (
+  SELECT source_file, row_number, ingested_at, case_number,
+         trim(raw_address, ' ') AS address,
+         CASE WHEN date_blank THEN NULL
+              WHEN regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(raw_date, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(raw_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(raw_date, '%m/%d/%Y') AS DATE) END AS filing_date,
+         trim(raw_reason, ' ') AS reason,
+         CASE WHEN district_blank THEN NULL
+              WHEN regexp_full_match(raw_district, ' *[+-]?[0-9]+ *')
+                THEN TRY_CAST(trim(raw_district, ' ') AS INTEGER) END AS district,
+         date_blank, district_blank
+  FROM flagged),
+typed AS (
+  SELECT *, (date_blank OR filing_date IS NOT NULL) AND (district_blank OR district IS NOT NULL) AS cast_ok
+  FROM typed_all),
+fingerprinted AS (
+  SELECT *, md5(json_object('address', address, 'case_number', case_number, 'district', district,
+                            'filing_date', filing_date, 'reason', reason)::VARCHAR) AS row_hash
+  FROM typed WHERE cast_ok),
+staging AS (
+  SELECT DISTINCT ON (row_hash) case_number, address, filing_date, reason, district, row_hash,
+         TIMESTAMPTZ '2025-10-01 00:00:00+00' AS ingested_at
+  FROM fingerprinted WHERE case_number IS NOT NULL
+  ORDER BY row_hash),
+known AS (SELECT DISTINCT CAST(district AS INTEGER) AS district FROM district_ref WHERE district IS NOT NULL),
+core AS (
+  SELECT row_number() OVER (ORDER BY case_number) AS eviction_id, case_number,
+         v.address, v.filing_date, v.reason, v.district,
+         CAST(NULL AS VARCHAR) AS supervisor_id, 'staging' AS source,
+         TIMESTAMPTZ '2025-10-01 00:00:00+00' AS ingested_at
+  FROM (SELECT case_number, arg_min({'address': address, 'filing_date': filing_date, 'reason': reason,
+                                     'district': district}, row_hash) AS v
+        FROM staging s
+        WHERE case_number IS NOT NULL
+          AND (district IS NULL OR district IN (SELECT district FROM known))
+        GROUP BY case_number))
+"""
+
+JSON_FIELD_EXTRACT_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT source_file, row_number, ingested_at, case_number, raw_address AS address,
+       raw_date AS filing_date, raw_reason AS reason, raw_district AS district FROM extracted"""
+
+EVICTION_TYPED_CLEAN_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT source_file, row_number, ingested_at, case_number, address, filing_date, reason, district, cast_ok
+FROM typed"""
+
+EVICTION_KEYED_ROWS_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT source_file, row_number, ingested_at, case_number, address, filing_date, reason, district, cast_ok
+FROM typed WHERE case_number IS NOT NULL"""
+
+STAGING_FINGERPRINT_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT source_file, row_number, ingested_at, row_hash FROM fingerprinted"""
+
+EVICTION_STAGING_LOAD_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT case_number, address, filing_date, reason, district, row_hash, ingested_at FROM staging"""
+
+EVICTION_CORE_LOAD_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT * FROM core"""
+
+EVICTION_REPORT_VIEW_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT case_number, address, filing_date, reason, district FROM core"""
+
+SURROGATE_ID_ASSIGN_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT case_number, row_number() OVER (ORDER BY case_number) AS eviction_id
+FROM (SELECT DISTINCT case_number FROM staging WHERE case_number IS NOT NULL)"""
+
+LINEAGE_STAMP_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT row_hash, 'staging' AS source, TIMESTAMPTZ '2025-10-01 00:00:00+00' AS ingested_at FROM staging"""
+
+EVICTION_QUALITY_CHECKS_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT count(*) FILTER (WHERE case_number IS NULL) AS null_case_numbers,
+       count(*) FILTER (WHERE district IS NOT NULL AND district NOT IN (SELECT district FROM known))
+         AS missing_district_refs
+FROM staging"""
+
+NULL_KEY_COUNT_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT count(*) FILTER (WHERE case_number IS NULL) AS null_case_numbers FROM extracted"""
+
+ORPHAN_DISTRICT_COUNT_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT count(*) FILTER (WHERE district IS NOT NULL AND district NOT IN (SELECT district FROM known))
+  AS missing_district_refs
+FROM typed WHERE case_number IS NOT NULL"""
+
+EVICTION_QUARANTINE_SPLIT_SQL = f"""WITH {EVICTION_TYPED_CTE},
+coded AS (
+  SELECT source_file, row_number, ingested_at,
+         list_sort(list_filter([
+           CASE WHEN case_number IS NULL THEN 'null_key' END,
+           CASE WHEN filing_date IS NULL AND NOT date_blank THEN 'bad_date' END,
+           CASE WHEN district IS NULL AND NOT district_blank THEN 'bad_district' END,
+           CASE WHEN district IS NOT NULL AND district NOT IN (SELECT district FROM known)
+                THEN 'unknown_district' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM typed)
+SELECT source_file, row_number, ingested_at, len(reasons) = 0 AS accepted, reasons FROM coded"""
+
+EVICTION_AMENDMENT_VERSIONS_SQL = f"""WITH {EVICTION_TYPED_CTE}
+SELECT case_number, count(*) AS versions, list_sort(list_distinct(list(reason))) AS reasons
+FROM staging WHERE case_number IS NOT NULL
+GROUP BY case_number HAVING count(*) > 1"""
+
+LANDING_REPLAY_FILES_SQL = """
+WITH stats AS (
+  SELECT 'eviction_landing' AS landing_table, source_file, count(DISTINCT ingested_at) AS loads,
+         count(*) AS rows, count(DISTINCT row_number) AS records
+  FROM eviction_landing GROUP BY source_file
+  UNION ALL
+  SELECT 'request_landing', source_file, count(DISTINCT ingested_at), count(*), count(DISTINCT row_number)
+  FROM request_landing GROUP BY source_file)
+SELECT * FROM stats WHERE loads > 1 OR rows > loads * records"""
+
+REFERENCE_SEED_LOAD_SQL = """
+SELECT district, name, population FROM district_ref
+UNION ALL
+SELECT n AS district, 'District ' || n AS name, CAST(NULL AS INTEGER) AS population
+FROM range(1, 12) t(n) WHERE n NOT IN (SELECT district FROM district_ref WHERE district IS NOT NULL)"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'supervisor_pk' AS rule, (SELECT coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM supervisor_ref GROUP BY supervisor_id
+    HAVING count(*) > 1 OR supervisor_id IS NULL)) AS violations
+UNION ALL SELECT 'supervisor_name_not_null', (SELECT count(*) FROM supervisor_ref WHERE full_name IS NULL)
+UNION ALL SELECT 'seat_history_pk', (SELECT coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM seat_history GROUP BY supervisor_id, valid_from
+    HAVING count(*) > 1 OR supervisor_id IS NULL OR valid_from IS NULL))
+UNION ALL SELECT 'seat_district_fk', (SELECT count(*) FROM seat_history
+    WHERE district IS NOT NULL AND district NOT IN (SELECT district FROM district_ref WHERE district IS NOT NULL))
+UNION ALL SELECT 'supervisor_district_fk', (SELECT count(*) FROM supervisor_ref
+    WHERE district IS NOT NULL AND district NOT IN (SELECT district FROM district_ref WHERE district IS NOT NULL))
+UNION ALL SELECT 'sighting_supervisor_fk', (SELECT count(*) FROM roster_sightings
+    WHERE supervisor_id IS NOT NULL
+      AND supervisor_id NOT IN (SELECT supervisor_id FROM supervisor_ref WHERE supervisor_id IS NOT NULL))
+UNION ALL SELECT 'vector_pk', (SELECT coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM request_vectors GROUP BY emb_id HAVING count(*) > 1 OR emb_id IS NULL))
+UNION ALL SELECT 'vector_length', (SELECT count(*) FROM request_vectors
+    WHERE embedding IS NOT NULL AND len(embedding) <> 64)"""

@@ -151,3 +151,105 @@ def district_distinct_addresses_approx(spark: SparkSession, base_dir: str,
         F.col("opened_date").isNotNull() & F.col("address").isNotNull())
     return s.groupBy("district", month_start("opened_date").alias("month")).agg(
         F.approx_count_distinct("address", rsd).alias("addresses"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Unicode white space as an RE2 class (the characters Python's str.isspace accepts).
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _address_sql(expr: str) -> str:
+    out = f"upper({expr})"
+    out = f"regexp_replace({out}, '[.,]', '', 'g')"
+    out = f"trim(regexp_replace({out}, '{_WS}+', ' ', 'g'), ' ')"
+    for long_form, short_form in (("STREET", "ST"), ("AVENUE", "AVE"), ("BOULEVARD", "BLVD")):
+        out = (f"regexp_replace({out}, '(^|[^\\pL\\pN_]){long_form}([^\\pL\\pN_]|$)', "
+               f"'\\1{short_form}\\2', 'g')")
+    return out
+
+
+REQUEST_STAGING_CTE = f"""
+raw AS (
+  SELECT source_file, row_number, ingested_at,
+         json_extract_string(data, '$.service_request_id') AS raw_id,
+         json_extract_string(data, '$.opened_date') AS raw_opened,
+         json_extract_string(data, '$.category') AS category,
+         json_extract_string(data, '$.subcategory') AS subcategory,
+         json_extract_string(data, '$.description') AS description,
+         json_extract_string(data, '$.address') AS raw_address,
+         json_extract_string(data, '$.agency_notes') AS agency_notes,
+         json_extract_string(data, '$.district') AS raw_district,
+         json_extract_string(data, '$.status') AS status
+  FROM request_landing),
+typed AS (
+  SELECT source_file, row_number, ingested_at,
+         nullif({_trim_sql('raw_id')}, '') AS service_request_id,
+         {_address_sql('raw_address')} AS address,
+         CASE WHEN raw_opened IS NULL OR raw_opened = '' THEN NULL
+              WHEN regexp_full_match(raw_opened, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?Z?)?')
+                THEN CAST(try_strptime(substr(raw_opened, 1, 10), '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(raw_opened, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                THEN CAST(try_strptime(raw_opened, '%m/%d/%Y') AS DATE) END AS opened_date,
+         (raw_opened IS NULL OR raw_opened = '') AS opened_blank,
+         {_trim_sql('category')} AS category, {_trim_sql('subcategory')} AS subcategory,
+         {_trim_sql('description')} AS description, {_trim_sql('agency_notes')} AS agency_notes,
+         CASE WHEN regexp_full_match(raw_district, '[0-9]+') THEN TRY_CAST(raw_district AS INTEGER) END AS district,
+         {_trim_sql('status')} AS status
+  FROM raw),
+readable AS (
+  SELECT *, md5(json_object('address', address, 'agency_notes', agency_notes, 'category', category,
+                            'description', description, 'district', district, 'opened_date', opened_date,
+                            'service_request_id', service_request_id, 'status', status,
+                            'subcategory', subcategory)::VARCHAR) AS row_hash
+  FROM typed WHERE opened_blank OR opened_date IS NOT NULL),
+staging AS (
+  SELECT DISTINCT ON (row_hash) service_request_id, address, opened_date, category, subcategory,
+         description, agency_notes, district, status, row_hash,
+         TIMESTAMPTZ '2025-10-01 00:00:00+00' AS ingested_at
+  FROM readable ORDER BY row_hash),
+keyed AS (
+  SELECT *, coalesce(service_request_id,
+                     'h:' || md5(json_object('address', address, 'category', category,
+                                             'description', description,
+                                             'opened_date', opened_date)::VARCHAR)) AS business_key
+  FROM staging)
+"""
+
+REQUEST_STAGING_LOAD_SQL = f"WITH {REQUEST_STAGING_CTE} SELECT * FROM staging"
+
+REQUEST_BUSINESS_KEY_SQL = f"WITH {REQUEST_STAGING_CTE} SELECT row_hash, business_key FROM keyed"
+
+REQUEST_ADDRESS_NORMALIZE_SQL = f"""
+SELECT address, {_address_sql('address')} AS normalized
+FROM (SELECT DISTINCT json_extract_string(data, '$.address') AS address FROM request_landing)"""
+
+REQUEST_CANONICAL_TEXT_SQL = f"""WITH {REQUEST_STAGING_CTE}
+SELECT row_hash, concat_ws(' | ', coalesce(category, ''), coalesce(subcategory, ''),
+                           coalesce(description, ''), coalesce(address, ''), coalesce(agency_notes, '')) AS text
+FROM staging"""
+
+REQUEST_STATUS_LATEST_SQL = f"""
+WITH ids AS (
+  SELECT {_trim_sql("json_extract_string(data, '$.service_request_id')")} AS service_request_id,
+         json_extract_string(data, '$.status') AS status, ingested_at, source_file, row_number
+  FROM request_landing)
+SELECT service_request_id,
+       arg_max(status, (ingested_at, source_file, row_number)) AS status,
+       max(ingested_at) AS last_ingested_at, count(*) AS records
+FROM ids WHERE service_request_id IS NOT NULL AND service_request_id <> ''
+GROUP BY service_request_id"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {REQUEST_STAGING_CTE},
+lagged AS (
+  SELECT date_trunc('month', CAST(timezone('UTC', ingested_at) AS DATE)) AS ingest_month,
+         CAST(timezone('UTC', ingested_at) AS DATE) - opened_date AS lag, opened_date
+  FROM typed)
+SELECT CAST(ingest_month AS DATE) AS ingest_month,
+       CASE WHEN opened_date IS NULL THEN 'unknown' WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7'
+            WHEN lag <= 30 THEN '8-30' ELSE '31+' END AS bucket,
+       count(*) AS rows
+FROM lagged GROUP BY ALL"""
