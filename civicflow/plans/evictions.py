@@ -435,3 +435,8 @@ UNION ALL SELECT 'vector_pk', (SELECT coalesce(sum(n), 0) FROM (
     SELECT count(*) AS n FROM request_vectors GROUP BY emb_id HAVING count(*) > 1 OR emb_id IS NULL))
 UNION ALL SELECT 'vector_length', (SELECT count(*) FROM request_vectors
     WHERE embedding IS NOT NULL AND len(embedding) <> 64)"""
+
+
+def eviction_core_refusals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case numbers the core load refuses because every version names an unknown district."""
+    return refused_core_cases(eviction_staging(spark, base_dir), read_table(spark, base_dir, "district_ref"))

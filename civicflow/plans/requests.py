@@ -253,3 +253,8 @@ SELECT CAST(ingest_month AS DATE) AS ingest_month,
             WHEN lag <= 30 THEN '8-30' ELSE '31+' END AS bucket,
        count(*) AS rows
 FROM lagged GROUP BY ALL"""
+
+
+def request_staging_quarantine(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Landed service requests set aside because their opened_date cannot be read."""
+    return request_quarantine(landing(spark, base_dir), run_ts)
