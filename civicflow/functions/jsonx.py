@@ -51,13 +51,21 @@ def flat_record_hash(c) -> Column:
     normalized = F.array_sort(F.transform(
         entries,
         lambda e: F.struct(F.lower(e["key"]).alias("key"), trim_unicode(e["value"]).alias("value"))))
-    # Keys that collide after lower-casing keep one entry (the greatest value).
-    unique = F.filter(
-        normalized,
-        lambda e, i: (i == F.size(normalized) - 1) | (e["key"] != F.element_at(normalized, i + 2)["key"]))
+    # Keys that collide after lower-casing keep one entry (the greatest value).  A
+    # single fold over the sorted entries; the array itself is evaluated once.
+    unique = F.aggregate(
+        normalized, F.array().cast(normalized_type()),
+        lambda acc, e: F.when((F.size(acc) > 0) & (F.element_at(acc, -1)["key"] == e["key"]),
+                              F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(e)))
+                        .otherwise(F.concat(acc, F.array(e))))
     return F.sha2(F.to_json(F.map_from_entries(unique)), 256)
 
 
+def normalized_type() -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField("key", T.StringType(), True),
+                                     T.StructField("value", T.StringType(), True)]))
+
+
 def _normalize_value(value):
     if isinstance(value, dict):
         lowered = {}

@@ -440,3 +440,14 @@ UNION ALL SELECT 'vector_length', (SELECT count(*) FROM request_vectors
 def eviction_core_refusals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case numbers the core load refuses because every version names an unknown district."""
     return refused_core_cases(eviction_staging(spark, base_dir), read_table(spark, base_dir, "district_ref"))
+
+LANDING_ROW_HASH_SQL = r"""
+WITH rows AS (SELECT *, row_number() OVER () AS rid FROM eviction_landing),
+kv AS (SELECT rid, source_file, row_number, ingested_at, unnest(json_keys(data)) AS k, data FROM rows),
+norm AS (
+  SELECT rid, source_file, row_number, ingested_at, lower(k) AS k,
+         regexp_replace(data->>k, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS v
+  FROM kv)
+SELECT source_file, row_number, ingested_at,
+       sha256('{' || string_agg(to_json(k) || ':' || coalesce(to_json(v), 'null'), ',' ORDER BY k) || '}') AS row_hash
+FROM norm GROUP BY rid, source_file, row_number, ingested_at"""

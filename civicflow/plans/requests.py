@@ -258,3 +258,12 @@ FROM lagged GROUP BY ALL"""
 def request_staging_quarantine(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Landed service requests set aside because their opened_date cannot be read."""
     return request_quarantine(landing(spark, base_dir), run_ts)
+
+REQUEST_CORE_LOAD_SQL = f"""WITH {REQUEST_STAGING_CTE}
+SELECT row_number() OVER (ORDER BY business_key) AS case_id, business_key, v.*,
+       'staging' AS source, TIMESTAMPTZ '2025-10-01 00:00:00+00' AS ingested_at
+FROM (SELECT business_key,
+             arg_min({{'service_request_id': service_request_id, 'address': address, 'opened_date': opened_date,
+                      'category': category, 'subcategory': subcategory, 'description': description,
+                      'agency_notes': agency_notes, 'district': district, 'status': status}}, row_hash) AS v
+      FROM keyed GROUP BY business_key)"""

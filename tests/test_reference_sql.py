@@ -14,7 +14,8 @@ CASES = [
     (evictions, "null_key_count"), (evictions, "orphan_district_count"),
     (evictions, "eviction_quarantine_split"), (evictions, "eviction_amendment_versions"),
     (evictions, "landing_replay_files"), (evictions, "reference_seed_load"),
-    (evictions, "constraint_violations"),
+    (evictions, "constraint_violations"), (evictions, "landing_row_hash"),
+    (requests, "request_core_load"),
     (requests, "request_staging_load"), (requests, "request_business_key"),
     (requests, "request_address_normalize"), (requests, "request_canonical_text"),
     (requests, "request_status_latest"), (requests, "late_arrival_report"),
