@@ -25,8 +25,12 @@ def one_row_per_key(df: DataFrame, key: str, order: list[str] | None = None) ->
 
 
 def absent_from(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` the target does not hold (reads only the key column)."""
-    return batch.join(target.select(key).distinct(), on=key, how="left_anti")
+    """Rows of ``batch`` whose ``key`` the target does not hold (reads only the key column).
+
+    Target keys are unique by construction, so no de-duplication runs on the
+    (large) target side before the anti join.
+    """
+    return batch.join(target.select(key), on=key, how="left_anti")
 
 
 def dedup_insert(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from civicflow.session import ship_to_workers
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    Also makes sure executors can import this package, since jobs built on
+    the table may run its Arrow-batched helpers.
+    """
+    ship_to_workers(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civicflow.functions.jsonx import nested_record_hash
-from civicflow.operators.clean import staged_request_rows
-from civicflow.plans.evictions import eviction_quarantine, stage_evictions
+from civicflow.operators.clean import STAGING_EVICTION_COLUMNS, staged_eviction_rows, staged_request_rows
+from civicflow.plans.evictions import eviction_quarantine
 from civicflow.plans.schemas import EVICTION_STAGING
 from civicflow.sources.json_landing import landing_from_lines, number_lines
 
@@ -72,29 +72,33 @@ def start_json_landing_stream(spark: SparkSession, watch_dir: str, landing_root:
     return writer.start()
 
 
-def start_eviction_staging_stream(spark: SparkSession, landing_dir: str, staging_root: str,
-                                  quarantine_root: str, checkpoint: str,
-                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_eviction_staging_stream(spark: SparkSession, landing_dir: str, staging_dir: str,
+                                  quarantine_dir: str, checkpoint: str,
+                                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Keep eviction staging current from a landing folder read as a stream.
 
-    Each batch inserts the fingerprints no earlier batch inserted (the
-    staging written so far, minus any earlier attempt of the same batch), so
-    a late repeat is never staged twice and a replay is idempotent.
+    Two queries share the source.  Staging keeps the first row of every
+    fingerprint in keyed streaming state (rows sharing a fingerprint are equal
+    in all staged fields), so a late repeat is never staged twice and each
+    batch costs work proportional to the batch, not to the table.  The
+    Parquet sinks commit through their checkpoints (exactly once, restartable).
+    Quarantine receives keyed rows whose date or district cannot be cast.
     """
     reader = spark.readStream.schema(LANDING_SOURCE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(landing_dir)
-
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, staging_root, EVICTION_STAGING).where(F.col("batch_id") != batch_id)
-        batch_ts = F.current_timestamp()
-        new = stage_evictions(batch, earlier.drop("batch_id"), batch_ts)
-        _write_batch(new, staging_root, batch_id)
-        _write_batch(eviction_quarantine(batch, batch_ts), quarantine_root, batch_id)
-
-    return (source.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    batch_ts = F.current_timestamp()
+    staged = staged_eviction_rows(source).select(*STAGING_EVICTION_COLUMNS) \
+        .dropDuplicates(["row_hash"]).withColumn("ingested_at", batch_ts) \
+        .select(*EVICTION_STAGING.fieldNames())
+    bad = eviction_quarantine(source, batch_ts)
+    queries = []
+    for frame, sink, name in ((staged, staging_dir, "staging"), (bad, quarantine_dir, "quarantine")):
+        queries.append(frame.writeStream.format("parquet").option("path", sink)
+                       .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
+                       .outputMode("append").trigger(availableNow=True).start())
+    return queries
 
 
 LANDED = T.StructType([

@@ -159,3 +159,29 @@ def test_connected_components_match_union_find(spark):
         members = [m for m in nodes if find(m) == find(n)]
         expected[n] = min(members)
     assert got == expected
+
+
+def test_ivf_centroids_are_a_fixed_point(spark, sf001):
+    from civicflow.plans import search as SP
+    table = SP.ivf_centroid_training(spark, sf001).orderBy("list_id").collect()
+    centers = np.array([r.centroid for r in table])
+    pts = np.array([r.embedding for r in SP.corpus(spark, sf001).collect()
+                    if r.embedding is not None and any(r.embedding)], dtype=np.float64)
+    pts /= np.linalg.norm(pts, axis=1, keepdims=True)
+    assign = np.argmax(pts @ centers.T, axis=1)
+    assert [r.list_id for r in table] == list(range(len(table))) and len(table) == 100
+    assert (np.bincount(assign, minlength=len(table)) == [r.members for r in table]).all()
+    for list_id in range(len(table)):
+        mean = pts[assign == list_id].mean(axis=0)
+        assert np.abs(mean / np.linalg.norm(mean) - centers[list_id]).max() < 1e-4
+
+
+def test_approximate_distinct_addresses_within_bound(spark, sf001):
+    from pyspark.sql import functions as F
+    from civicflow.plans import requests as R
+    staged = R.request_staging(spark, sf001).where("opened_date IS NOT NULL AND address IS NOT NULL")
+    exact = {(r.district, r.month): r.e for r in staged.groupBy(
+        "district", F.trunc("opened_date", "month").alias("month")).agg(F.countDistinct("address").alias("e")).collect()}
+    approx = {(r.district, r.month): r.addresses for r in R.district_distinct_addresses_approx(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= max(2, 0.05 * exact[k]) for k in exact)

@@ -35,16 +35,19 @@ def test_eviction_staging_stream_survives_restarts(spark, tmp_path):
          ("f2.csv", 2, _ev("M3", "d", "x"), T0 + dt.timedelta(days=2))],  # bad district
         [("f3.csv", 1, _ev("M2", "b"), T0 + dt.timedelta(days=90))],      # very late repeat
     ]
+    def run():
+        for query in S.start_eviction_staging_stream(spark, src, sink, bad, ck):
+            query.awaitTermination()
     for batch in rounds:
         _landing_rows(spark, batch).write.mode("append").parquet(src)
-        S.start_eviction_staging_stream(spark, src, sink, bad, ck).awaitTermination()
-    staged = S.read_batches(spark, sink, EVICTION_STAGING)
+        run()
+    staged = spark.read.schema(EVICTION_STAGING).parquet(sink)
     assert staged.count() == 3
     assert sorted((r.case_number, r.reason) for r in staged.collect()) == [("M1", "a"), ("M1", "c"), ("M2", "b")]
     quarantined = spark.read.parquet(bad).count()
     assert quarantined == 1
-    S.start_eviction_staging_stream(spark, src, sink, bad, ck).awaitTermination()
-    assert S.read_batches(spark, sink, EVICTION_STAGING).count() == 3
+    run()
+    assert spark.read.schema(EVICTION_STAGING).parquet(sink).count() == 3
 
 
 def test_json_stream_lands_each_file_once(spark, tmp_path):
