@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
-
 from civicflow.session import ship_to_workers
 
 
@@ -20,13 +18,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table folder, or an empty frame of ``schema`` when it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    """Read a Parquet table folder this package owns, creating it empty on first use.
+
+    An empty append creates the folder without adding rows, so the read that
+    follows never fails on a table that has not been written yet.
+    """
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append(df: DataFrame, path: str) -> None:

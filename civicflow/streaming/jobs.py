@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +31,8 @@ def _batch_dir(root: str, batch_id: int) -> str:
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written so far by a batch-folder sink (``batch_id`` column included)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+    spark.createDataFrame([], schema).write.mode("append").parquet(root)
+    return spark.read.schema(full).parquet(root)
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
