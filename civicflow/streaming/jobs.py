@@ -121,15 +121,23 @@ FIRST_ARRIVAL = T.StructType([
 
 
 def _first_arrival(key, batches, state):
-    """Emit a record identity once: its earliest row in the first batch that holds it."""
-    if state.exists:
-        for _ in batches:
-            pass
+    """Emit a record identity once: its earliest row in the first batch that holds it.
+
+    Chunks of a group are folded one at a time, keeping only the earliest
+    row, so a record repeated many times never sits whole in memory.
+    """
+    order = ["ingested_at", "source_file", "row_number"]
+    best = None
+    for chunk in batches:
+        if state.exists or chunk.empty:
+            continue
+        first = chunk.sort_values(order, kind="stable").head(1)
+        if best is None or tuple(first[order].iloc[0]) < tuple(best[order].iloc[0]):
+            best = first
+    if state.exists or best is None:
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["ingested_at", "source_file", "row_number"], kind="stable")
     state.update((True,))
-    yield pdf.head(1)[["row_hash", "source_file", "row_number", "ingested_at"]]
+    yield best[["row_hash", "source_file", "row_number", "ingested_at"]]
 
 
 def start_first_arrival_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
