@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.functions.dates import parse_date, parse_date_or_timestamp
+from civicflow.functions.dates import parse_date_or_timestamp
 from civicflow.functions.hashing import json_md5
 from civicflow.functions.jsonx import extract_text_fields
 from civicflow.functions.text import normalize_address, trim_unicode
 
-LANDING_POSITION = ("source_file", "row_number", "ingested_at")
-EVICTION_FIELDS = ("case_number", "address", "filing_date", "reason", "district")
-STAGING_EVICTION_COLUMNS = ("case_number", "address", "filing_date", "reason", "district",
-                            "row_hash")
-# An integer as written in a file: optional spaces, optional sign, digits, optional spaces.
-INTEGER_TEXT = "^ *[+-]?[0-9]+ *$"
+from civicflow.operators.records import (
+    LANDING_POSITION, FieldRule, extract_fields, fingerprint, type_fields,
+)
+
+# Eviction notice fields: the case number is kept exactly, address and reason
+# lose surrounding spaces, the filing date and district are typed.
+EVICTION_RULES = (FieldRule("case_number"), FieldRule("address", trim=True),
+                  FieldRule("filing_date", "date"), FieldRule("reason", trim=True),
+                  FieldRule("district", "int"))
+EVICTION_FIELDS = tuple(r.name for r in EVICTION_RULES)
+STAGING_EVICTION_COLUMNS = (*EVICTION_FIELDS, "row_hash")
 
 REQUEST_FIELDS = ("service_request_id", "opened_date", "category", "subcategory", "description",
                   "address", "agency_notes", "district", "status")
@@ -26,9 +31,7 @@ STAGING_REQUEST_COLUMNS = ("service_request_id", "address", "opened_date", "cate
 
 def extract_eviction_fields(landing: DataFrame) -> DataFrame:
     """The five eviction fields of each landed record as raw text (exact key names)."""
-    fields = extract_text_fields("data", EVICTION_FIELDS).alias("f")
-    return landing.select(*LANDING_POSITION, fields).select(
-        *LANDING_POSITION, *[F.col(f"f.{n}").alias(n) for n in EVICTION_FIELDS])
+    return extract_fields(landing, EVICTION_RULES)
 
 
 def type_eviction_fields(extracted: DataFrame, keep_blank_flags: bool = False) -> DataFrame:
@@ -36,32 +39,10 @@ def type_eviction_fields(extracted: DataFrame, keep_blank_flags: bool = False) -
 
     ``case_number`` is kept exactly.  An exactly empty date or district is
     NULL; any other text that is not a date or an integer is NULL with
-    ``cast_ok`` false.  ``keep_blank_flags`` adds ``date_blank`` and
+    ``cast_ok`` false.  ``keep_blank_flags`` adds ``filing_date_blank`` and
     ``district_blank`` (the raw value was NULL or '').
     """
-    raw_date, raw_district = F.col("filing_date"), F.col("district")
-    flagged = extracted.select(
-        *LANDING_POSITION, "case_number", "address", "reason", "filing_date", "district",
-        (raw_date.isNull() | (raw_date == "")).alias("date_blank"),
-        (raw_district.isNull() | (raw_district == "")).alias("district_blank"))
-    filing_date = (F.when(F.col("date_blank"), F.lit(None).cast("date"))
-                    .otherwise(parse_date(raw_date)))
-    district = (F.when(F.col("district_blank"), F.lit(None).cast("int"))
-                 .when(raw_district.rlike(INTEGER_TEXT), F.trim(raw_district).try_cast("int")))
-    typed = flagged.select(
-        *LANDING_POSITION, "case_number",
-        F.trim("address").alias("address"),
-        filing_date.alias("filing_date"),
-        F.trim("reason").alias("reason"),
-        district.alias("district"),
-        "date_blank", "district_blank")
-    typed = typed.withColumn(
-        "cast_ok",
-        (F.col("date_blank") | F.col("filing_date").isNotNull())
-        & (F.col("district_blank") | F.col("district").isNotNull()))
-    if keep_blank_flags:
-        return typed
-    return typed.drop("date_blank", "district_blank")
+    return type_fields(extracted, EVICTION_RULES, keep_blank_flags)
 
 
 def typed_evictions(landing: DataFrame, keep_blank_flags: bool = False) -> DataFrame:
@@ -80,30 +61,7 @@ def require_key(df: DataFrame, *keys: str) -> DataFrame:
 
 def eviction_fingerprint() -> F.Column:
     """MD5 of the compact JSON of the five typed fields in key order."""
-    return json_md5(address="address", case_number="case_number", district="district",
-                    filing_date="filing_date", reason="reason")
-
-
-def eviction_quarantine_reasons(typed: DataFrame, districts: DataFrame | None = None) -> DataFrame:
-    """Add ``reasons``: sorted codes null_key, bad_date, bad_district, unknown_district.
-
-    ``typed`` must carry the blank flags (``keep_blank_flags=True``).
-    ``districts`` (a dimension with a ``district`` column) enables the
-    unknown-district rule; the caller decides whether it is broadcast.
-    """
-    raw = typed
-    extra = []
-    if districts is not None:
-        known = districts.select(F.col("district").cast("int").alias("_known_district")).distinct()
-        raw = raw.join(known, raw["district"] == known["_known_district"], "left")
-        extra = [F.when(F.col("district").isNotNull() & F.col("_known_district").isNull(),
-                        F.lit("unknown_district"))]
-    codes = F.array_compact(F.array(
-        F.when(F.col("case_number").isNull(), F.lit("null_key")),
-        F.when(F.col("filing_date").isNull() & ~F.col("date_blank"), F.lit("bad_date")),
-        F.when(F.col("district").isNull() & ~F.col("district_blank"), F.lit("bad_district")),
-        *extra))
-    return raw.withColumn("reasons", F.array_sort(codes))
+    return fingerprint(EVICTION_RULES)
 
 
 def staged_eviction_rows(landing: DataFrame) -> DataFrame:

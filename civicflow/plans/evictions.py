@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.jsonx import flat_record_hash
 from civicflow.operators.clean import (
-    STAGING_EVICTION_COLUMNS, extract_eviction_fields, require_key, staged_eviction_rows,
-    typed_evictions, eviction_fingerprint, eviction_quarantine_reasons,
-)
-from civicflow.operators.common import broadcast_if_small
-from civicflow.operators.loads import (
-    absent_from, assign_dense_ids, current_max, dedup_insert, one_row_per_key, seed_missing,
-    stamp_lineage,
+    extract_eviction_fields, require_key, typed_evictions, eviction_fingerprint,
 )
+from civicflow.operators.loads import assign_dense_ids, seed_missing, stamp_lineage
 from civicflow.operators.quality import constraint_violations as constraint_rules
 from civicflow.operators.quality import flag_known, null_and_orphan_counts
+from civicflow.plans import registry
+from civicflow.plans.registry import EVICTIONS
 from civicflow.plans.schemas import EVICTION_CORE, EVICTION_STAGING
 from civicflow.sources.tables import read_table
 
@@ -34,31 +31,22 @@ DEFAULT_RUN_TS = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 def stage_evictions(landing: DataFrame, existing: DataFrame, run_ts) -> DataFrame:
     """Staging rows to append: keyed, castable, one per fingerprint absent from ``existing``."""
-    rows = staged_eviction_rows(landing).select(*STAGING_EVICTION_COLUMNS)
-    new = dedup_insert(rows, existing, "row_hash")
-    return stamp_lineage(new, run_ts).select(*EVICTION_STAGING.fieldNames())
+    return registry.stage(EVICTIONS, landing, existing, run_ts)
 
 
 def eviction_quarantine(landing: DataFrame, run_ts) -> DataFrame:
     """Keyed rows whose date or district cannot be cast, with their reasons."""
-    typed = require_key(typed_evictions(landing, keep_blank_flags=True), "case_number")
-    flagged = eviction_quarantine_reasons(typed.filter(~F.col("cast_ok")))
-    return flagged.select("source_file", "row_number", "ingested_at", "reasons",
-                          F.lit(run_ts).cast("timestamp").alias("quarantined_at"))
+    return registry.quarantine(EVICTIONS, landing, run_ts)
 
 
 def core_candidates(staging: DataFrame, districts: DataFrame) -> DataFrame:
     """Keyed staging versions whose district is NULL or present in the dimension."""
-    keyed = staging.where(F.col("case_number").isNotNull())
-    flagged = flag_known(keyed, "district", districts, "district", "int")
-    return flagged.where(F.col("district").isNull() | F.col("_known")).drop("_known")
+    return registry.core_candidates(EVICTIONS, staging, districts)
 
 
 def refused_core_cases(staging: DataFrame, districts: DataFrame) -> DataFrame:
     """Case numbers none of whose versions has a known (or NULL) district."""
-    keys = staging.where(F.col("case_number").isNotNull()).select("case_number").distinct()
-    return keys.join(core_candidates(staging, districts).select("case_number"), "case_number",
-                     "left_anti")
+    return registry.refused_keys(EVICTIONS, staging, districts)
 
 
 def new_core_rows(spark: SparkSession, staging: DataFrame, core: DataFrame,
@@ -68,16 +56,7 @@ def new_core_rows(spark: SparkSession, staging: DataFrame, core: DataFrame,
     The version loaded is the earliest staged one (then the lowest
     fingerprint); known case numbers are never touched again.
     """
-    versions = one_row_per_key(
-        core_candidates(staging, districts).select(
-            "case_number", "address", "filing_date", "reason", "district", "ingested_at", "row_hash"),
-        "case_number", order=["ingested_at", "row_hash"])
-    new = absent_from(versions.drop("ingested_at", "row_hash"), core, "case_number")
-    with_ids = assign_dense_ids(spark, new, "case_number", "eviction_id",
-                                start_after=current_max(core, "eviction_id"))
-    stamped = stamp_lineage(with_ids.withColumn("supervisor_id", F.lit(None).cast("string")),
-                            run_ts, source="staging")
-    return stamped.select(*EVICTION_CORE.fieldNames())
+    return registry.core_rows(spark, EVICTIONS, staging, core, districts, run_ts)
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:
@@ -210,7 +189,7 @@ def quarantine_split(landing_df: DataFrame, districts: DataFrame) -> DataFrame:
     flagged = flag_known(typed, "district", districts, "district", "int")
     codes = F.array_compact(F.array(
         F.when(F.col("case_number").isNull(), F.lit("null_key")),
-        F.when(F.col("filing_date").isNull() & ~F.col("date_blank"), F.lit("bad_date")),
+        F.when(F.col("filing_date").isNull() & ~F.col("filing_date_blank"), F.lit("bad_date")),
         F.when(F.col("district").isNull() & ~F.col("district_blank"), F.lit("bad_district")),
         F.when(F.col("district").isNotNull() & ~F.col("_known"), F.lit("unknown_district"))))
     return flagged.select("source_file", "row_number", "ingested_at",
