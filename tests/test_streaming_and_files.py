@@ -130,3 +130,16 @@ def test_manifest_diff_states(spark, tmp_path):
     got = {r.path: (r.state, r.length) for r in diff_manifests(build_manifest(spark, str(folder)), previous).collect()}
     assert got == {"same.csv": ("same", 2), "changed.csv": ("changed", 2), "new.csv": ("new", 2),
                    "retired.csv": ("missing", None)}
+
+
+def test_json_array_files_land_each_element(spark, tmp_path):
+    from civicflow.sources.json_landing import land_json_arrays
+    folder = tmp_path / "arrays"
+    folder.mkdir()
+    (folder / "dump1.json").write_text('[{"id": "1", "Tags": [" a "]}, {"id": "2"}]', encoding="utf-8")
+    (folder / "broken.json").write_text('{"id": "3"}', encoding="utf-8")
+    landed, rejected = land_json_arrays(spark, str(folder), T0)
+    rows = sorted((r.source_file, r.row_number, json.loads(r.data)["id"], r.row_hash) for r in landed.collect())
+    assert [(f, n, i) for f, n, i, _ in rows] == [("dump1.json", 1, "1"), ("dump1.json", 2, "2")]
+    assert rows[0][3] == hashlib.sha256(b'{"id":"1","tags":["a"]}').hexdigest()
+    assert [r.source_file for r in rejected.collect()] == ["broken.json"]
