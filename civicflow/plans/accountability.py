@@ -198,7 +198,7 @@ def flashpoint_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return flashpoints(all_receipts(spark, base_dir))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB statements over the tables registered as views under their names.
 
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

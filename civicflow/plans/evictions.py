@@ -260,7 +260,7 @@ def report_snapshot_export(spark: SparkSession, base_dir: str, root: str | None
     return versions(spark, root).select("exported_at", "source_view", "row_count")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB statements over the tables registered as views under their names.
 # They state each job's result independently of Spark and back the tests.
 

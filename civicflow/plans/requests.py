@@ -153,7 +153,7 @@ def district_distinct_addresses_approx(spark: SparkSession, base_dir: str,
         F.approx_count_distinct("address", rsd).alias("addresses"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # Unicode white space as an RE2 class (the characters Python's str.isspace accepts).
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

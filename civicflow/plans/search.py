@@ -138,7 +138,7 @@ def request_embedding_load(spark: SparkSession, base_dir: str, encoder=None, dim
                            encoder, dim)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # DuckDB statements over the tables registered as views under their names.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _TOKENS = "list_transform(regexp_extract_all({0}, '[\\pL\\pN]+'), lambda t: lower(t))"

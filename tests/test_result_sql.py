@@ -34,7 +34,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, sf001, module, name):
+def test_job_matches_its_result_sql(spark, sf001, module, name):
     sql = getattr(module, f"{name.upper()}_SQL")
     ok, message = compare(getattr(module, name)(spark, sf001), sf001, sql)
     assert ok, message
