@@ -73,11 +73,20 @@ def ivf_centroid_training(spark: SparkSession, base_dir: str, n_lists: int = I.N
 
 
 def ivf_topk(spark: SparkSession, base_dir: str, probes: int = I.N_PROBES,
-             n_lists: int = I.N_LISTS) -> DataFrame:
-    """Approximate 200 nearest texts per request, searching the nearest ``probes`` lists."""
+             n_lists: int = I.N_LISTS, lists_path: str | None = None) -> DataFrame:
+    """Approximate 200 nearest texts per request, searching the nearest ``probes`` lists.
+
+    Trains the centroids, stores the inverted lists partitioned by list id
+    (under ``lists_path``, or a fresh folder in the checkpoint area), then
+    answers every request reading only the lists it probes.
+    """
+    from civicflow.session import scratch_path
     docs = corpus(spark, base_dir)
     centers, _ = I.train_centroids(spark, docs, n_lists)
-    return I.ivf_topk(spark, docs, search_requests(spark, base_dir), centers, probes, CANDIDATES)
+    lists_path = lists_path or scratch_path(spark, "ivf-lists")
+    I.write_inverted_lists(spark, docs, centers, lists_path)
+    return I.search_inverted_lists(spark, lists_path, search_requests(spark, base_dir), centers, probes,
+                                   CANDIDATES)
 
 
 def request_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,6 +105,18 @@ def test_ivf_full_probe_equals_exact_and_fixed_point(spark):
     assert approx == exact
 
 
+def test_stored_lists_equal_direct_search_and_prune(spark, tmp_path):
+    docs, queries = _random_corpus(spark)
+    centers, _ = I.train_centroids(spark, docs, n_lists=6)
+    path = str(tmp_path / "lists")
+    I.write_inverted_lists(spark, docs, centers, path)
+    stored = I.search_inverted_lists(spark, path, queries, centers, probes=2, k=20)
+    direct = I.ivf_topk(spark, docs, queries, centers, probes=2, k=20)
+    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in direct.collect()}
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression" in plan.lower()
+
+
 def test_near_duplicates_window_and_threshold(spark):
     v = [1.0, 0.0, 0.0]
     close = [1.0, 0.1, 0.0]      # cosine 0.995
