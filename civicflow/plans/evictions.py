@@ -196,6 +196,12 @@ def quarantine_split(landing_df: DataFrame, districts: DataFrame) -> DataFrame:
                           (F.size(codes) == 0).alias("accepted"), F.array_sort(codes).alias("reasons"))
 
 
+def write_quarantine_split(split: DataFrame, accepted_path: str, rejected_path: str) -> None:
+    """Append accepted and rejected records to their own tables (one scan, split by the flag)."""
+    split.where("accepted").drop("reasons").write.mode("append").parquet(accepted_path)
+    split.where(~F.col("accepted")).write.mode("append").parquet(rejected_path)
+
+
 def eviction_quarantine_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted and rejected landed records with every reason a record fails."""
     return quarantine_split(landing(spark, base_dir), read_table(spark, base_dir, "district_ref"))

@@ -62,3 +62,31 @@ def test_asof_boundaries_overlaps_and_gaps(spark):
            attribute_holder(facts, hist, "district", "filing_date").collect()}
     assert got == {"f1": "a", "f2": "b", "f3": None, "f4": None, "f5": "c", "f6": "d", "f7": None,
                    "f8": None, "f9": None}
+
+
+def test_supervisor_placeholders_only_when_absent(spark):
+    from civicflow.plans.evictions import seed_supervisors
+    sups = spark.createDataFrame([("sup-01", "Corvin Farrowmere", 1, None, None, None)],
+                                 "supervisor_id string, full_name string, district long, party string, "
+                                 "start_date date, end_date date")
+    seeded = {r.supervisor_id: r.full_name for r in seed_supervisors(spark, sups).collect()}
+    assert seeded["sup-01"] == "Corvin Farrowmere" and set(seeded) == {"sup-01", "sup-02"}
+    assert seed_supervisors(spark, seed_supervisors(spark, sups)).count() == 2
+
+
+def test_quarantine_split_tables_partition_the_input(spark, tmp_path):
+    from civicflow.plans.evictions import quarantine_split, write_quarantine_split
+    import json
+    rows = [(f"f{i}.csv", 1, json.dumps(d), dt.datetime(2024, 1, 1)) for i, d in enumerate([
+        {"case_number": "M1", "filing_date": "2024-01-01", "district": "3"},
+        {"case_number": "M2", "filing_date": "2024-02-30", "district": "x"},
+        {"Case_Number": "M3", "district": "12"},
+        {"case_number": "", "filing_date": "", "district": ""}])]
+    landing = spark.createDataFrame(rows, "source_file string, row_number int, data string, ingested_at timestamp")
+    districts = spark.createDataFrame([(n,) for n in range(1, 12)], "district long")
+    split = quarantine_split(landing, districts)
+    got = {r.source_file: (r.accepted, list(r.reasons)) for r in split.collect()}
+    assert got == {"f0.csv": (True, []), "f1.csv": (False, ["bad_date", "bad_district"]),
+                   "f2.csv": (False, ["null_key", "unknown_district"]), "f3.csv": (True, [])}
+    write_quarantine_split(split, str(tmp_path / "ok"), str(tmp_path / "bad"))
+    assert spark.read.parquet(str(tmp_path / "ok")).count() + spark.read.parquet(str(tmp_path / "bad")).count() == 4
