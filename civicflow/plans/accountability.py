@@ -67,7 +67,7 @@ def seat_history_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def eviction_supervisor_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each core eviction with the supervisor holding its district on its filing date."""
-    core = E.eviction_core(spark, base_dir).select("case_number", "district", "filing_date")
+    core = E.eviction_core_facts(spark, base_dir).select("case_number", "district", "filing_date")
     return attribute_holder(core, _t(spark, base_dir, "seat_history"), "district", "filing_date")
 
 

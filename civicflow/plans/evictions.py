@@ -107,6 +107,16 @@ def eviction_core(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) ->
                          empty(spark, EVICTION_CORE), districts, run_ts)
 
 
+def eviction_core_facts(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The case versions a load into an empty fact table inserts, without surrogate ids.
+
+    Reports that need only the facts' fields read this and skip id assignment.
+    """
+    districts = read_table(spark, base_dir, "district_ref")
+    return registry.new_versions(EVICTIONS, eviction_staging(spark, base_dir, run_ts),
+                                 empty(spark, EVICTION_CORE), districts)
+
+
 def eviction_core_load(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Core facts inserted from staging into an empty fact table."""
     return eviction_core(spark, base_dir, run_ts)
@@ -133,7 +143,7 @@ def report_view(core: DataFrame) -> DataFrame:
 
 def eviction_report_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report view over the core fact table."""
-    return report_view(eviction_core(spark, base_dir))
+    return report_view(eviction_core_facts(spark, base_dir))
 
 
 # Placeholder dimension rows: districts 1 to 11 named 'District n', and two

@@ -104,9 +104,8 @@ def refused_keys(spec: DatasetSpec, staging: DataFrame, dims: DataFrame | None)
     return keys.join(core_candidates(spec, staging, dims).select(key), key, "left_anti")
 
 
-def core_rows(spark: SparkSession, spec: DatasetSpec, staging: DataFrame, core: DataFrame,
-              dims: DataFrame | None, run_ts) -> DataFrame:
-    """Fact rows to append: one per business key the fact lacks, with dense new ids.
+def new_versions(spec: DatasetSpec, staging: DataFrame, core: DataFrame, dims: DataFrame | None) -> DataFrame:
+    """The version to load for each business key the fact lacks (no ids yet).
 
     The version loaded is the earliest staged one (then the lowest
     fingerprint); known keys are never touched again.
@@ -115,7 +114,14 @@ def core_rows(spark: SparkSession, spec: DatasetSpec, staging: DataFrame, core:
     versions = one_row_per_key(
         core_candidates(spec, staging, dims).select(*spec.field_names, "ingested_at", "row_hash"),
         key, order=["ingested_at", "row_hash"])
-    new = absent_from(versions.drop("ingested_at", "row_hash"), core, key)
+    return absent_from(versions.drop("ingested_at", "row_hash"), core, key)
+
+
+def core_rows(spark: SparkSession, spec: DatasetSpec, staging: DataFrame, core: DataFrame,
+              dims: DataFrame | None, run_ts) -> DataFrame:
+    """Fact rows to append: :func:`new_versions` with dense new ids after the current maximum."""
+    key = spec.business_key
+    new = new_versions(spec, staging, core, dims)
     with_ids = assign_dense_ids(spark, new, key, spec.id_column, start_after=current_max(core, spec.id_column))
     for name, kind in spec.fact_extras:
         with_ids = with_ids.withColumn(name, F.lit(None).cast(kind))
