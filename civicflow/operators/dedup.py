@@ -57,23 +57,29 @@ def near_duplicates(candidates: DataFrame, min_cos: float = NEAR_MIN_COSINE,
     """(emb_id, duplicate_of, cosine) for rows with a near-identical earlier row.
 
     Rows match when cosine > ``min_cos`` (strict), addresses are equal and the
-    opened dates are at most ``max_days`` apart.  The earlier row of a pair is
-    emitted under each day of its window, the later row under its own day,
-    so the equi-join key (address, day) yields exactly the pairs in range.
+    opened dates are at most ``max_days`` apart.  Candidate pairs are formed
+    from keys only: the earlier row is emitted under each day of its window,
+    the later row under its own day, so the equi-join on (address, day)
+    yields exactly the pairs in range.  Vectors then join each side by id,
+    so no vector is copied per day of the window.
     """
     usable = with_norm(candidates.where(F.col("address").isNotNull() & F.col("opened_date").isNotNull())
                        .select("emb_id", "address", "opened_date", "embedding"))
+    vectors = usable.select("emb_id", "embedding", "norm")
     early = usable.select(
-        F.col("emb_id").alias("a_id"), F.col("address").alias("a_addr"),
-        F.col("opened_date").alias("a_date"), F.col("embedding").alias("a_v"), F.col("norm").alias("a_n"),
+        F.col("emb_id").alias("a_id"), F.col("address").alias("a_addr"), F.col("opened_date").alias("a_date"),
         F.explode(F.sequence(F.lit(0), F.lit(max_days))).alias("shift"))
     early = early.withColumn("day", F.date_add("a_date", F.col("shift"))).drop("shift")
     late = usable.select(F.col("emb_id").alias("b_id"), F.col("address").alias("b_addr"),
-                         F.col("opened_date").alias("b_date"), F.col("embedding").alias("b_v"),
-                         F.col("norm").alias("b_n"))
+                         F.col("opened_date").alias("b_date"))
     pairs = early.join(late, (F.col("a_addr") == F.col("b_addr")) & (F.col("day") == F.col("b_date")))
     pairs = pairs.where((F.col("a_date") < F.col("b_date"))
                         | ((F.col("a_date") == F.col("b_date")) & (F.col("a_id") < F.col("b_id"))))
+    pairs = pairs.select("a_id", "a_date", "b_id")
+    pairs = pairs.join(vectors.select(F.col("emb_id").alias("a_id"), F.col("embedding").alias("a_v"),
+                                      F.col("norm").alias("a_n")), "a_id")
+    pairs = pairs.join(vectors.select(F.col("emb_id").alias("b_id"), F.col("embedding").alias("b_v"),
+                                      F.col("norm").alias("b_n")), "b_id")
     pairs = pairs.withColumn("cosine", cosine("a_v", "b_v", "a_n", "b_n")).where(F.col("cosine") > min_cos)
     best = earliest_partner(pairs.select("a_id", "a_date", "b_id", "cosine"))
     return best.select("emb_id", F.col("w.duplicate_of").alias("duplicate_of"), F.col("w.cosine").alias("cosine"))
