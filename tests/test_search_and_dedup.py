@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -197,3 +198,18 @@ def test_approximate_distinct_addresses_within_bound(spark, sf001):
     approx = {(r.district, r.month): r.addresses for r in R.district_distinct_addresses_approx(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= max(2, 0.05 * exact[k]) for k in exact)
+
+
+def test_stored_text_index_equals_on_the_fly_search(spark, sf001, tmp_path):
+    from civicflow.plans import search as SP
+    docs, queries = SP.corpus(spark, sf001), SP.search_requests(spark, sf001)
+    path = str(tmp_path / "text-index")
+    S.write_text_index(docs, path)
+    hits = S.index_hits(spark, path, queries)
+    n_docs, avgdl = S.index_stats(spark, path)
+    assert {tuple(r) for r in S.cover_density_from_hits(hits, queries).collect()} == \
+        {tuple(r) for r in S.cover_density_topk(docs, queries).collect()}
+    assert {tuple(r) for r in S.bm25_from_hits(hits, queries, n_docs, avgdl).collect()} == \
+        {tuple(r) for r in S.bm25_topk(docs, queries).collect()}
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(", plan)
