@@ -264,3 +264,20 @@ WHERE levenshtein(a.id, b.id) = 1"""
 
 
 REQUEST_ID_GLITCH_PAIRS_SQL = _glitch_sql()
+
+
+def load_embeddings(spark: SparkSession, staging: DataFrame, table_path: str, encoder=None,
+                    dim: int = 768) -> int:
+    """Append embeddings of staged requests whose text hash the search table lacks; returns how many.
+
+    New rows are materialised once (checkpoint) before they are counted and
+    appended, so the count and the table agree and content_hash stays unique.
+    """
+    from civicflow.session import checkpoint_root
+    from civicflow.sources.tables import append, read_or_empty
+    checkpoint_root(spark)
+    target = read_or_empty(spark, table_path, SEARCH_DOCS)
+    new = embed_new_texts(spark, staging, target, encoder, dim).checkpoint(eager=True)
+    created = new.count()
+    append(new, table_path)
+    return created

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import json
 import random
 import re
 
@@ -213,3 +214,23 @@ def test_stored_text_index_equals_on_the_fly_search(spark, sf001, tmp_path):
         {tuple(r) for r in S.bm25_topk(docs, queries).collect()}
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(", plan)
+
+
+def test_embeddings_are_created_once_per_text(spark, tmp_path):
+    from civicflow.plans.search import load_embeddings
+    staging = spark.createDataFrame(
+        [("1", "1 MAIN ST", dt.date(2024, 1, 1), "Graffiti", None, "tag", None, 3, "Open", "h1"),
+         ("2", "1 MAIN ST", dt.date(2024, 1, 2), "Graffiti", None, "TAG ", None, 3, "Open", "h2"),
+         ("3", "2 OAK ST", None, "Noise", "loud", "music", "late", None, "Closed", "h3")],
+        "service_request_id string, address string, opened_date date, category string, subcategory string, "
+        "description string, agency_notes string, district int, status string, row_hash string")
+    path = str(tmp_path / "emb")
+    assert load_embeddings(spark, staging, path, dim=16) == 2
+    assert load_embeddings(spark, staging, path, dim=16) == 0
+    table = spark.read.parquet(path).collect()
+    assert len({r.content_hash for r in table}) == len(table) == 2
+    assert sorted(r.emb_id for r in table) == [1, 2]
+    assert all(len(r.embedding) == 16 for r in table)
+    oak = [r for r in table if r.case_id == "3"][0]
+    assert oak.text == "Noise | loud | music | 2 OAK ST | late"
+    assert json.loads(oak.meta) == {"district": None, "opened_date": None, "category": "Noise"}
