@@ -147,10 +147,10 @@ def eviction_report_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Placeholder dimension rows: districts 1 to 11 named 'District n', and two
-# placeholder supervisors in districts 1 and 2.
+# placeholder supervisors, 'TBD Supervisor 1' and 'TBD Supervisor 2', in districts 1 and 2.
 SEED_DISTRICTS = [(n, f"District {n}", None, None) for n in range(1, 12)]
-SEED_SUPERVISORS = [("sup-01", "Supervisor 1", 1, None, None, None),
-                    ("sup-02", "Supervisor 2", 2, None, None, None)]
+SEED_SUPERVISORS = [("sup-01", "TBD Supervisor 1", 1, None, None, None),
+                    ("sup-02", "TBD Supervisor 2", 2, None, None, None)]
 
 
 def seed_districts(spark: SparkSession, districts: DataFrame) -> DataFrame:
