@@ -14,6 +14,11 @@ WHITE_SPACE = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
+# The same white-space characters listed one by one, for end trimming without a regex.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
 # Whole-word street suffixes that normalise to their short forms.
 STREET_SUFFIXES = (("STREET", "ST"), ("AVENUE", "AVE"), ("BOULEVARD", "BLVD"))
 
@@ -26,8 +31,12 @@ def _col(c) -> Column:
 
 
 def trim_unicode(c) -> Column:
-    """Strip Unicode white space from both ends (Spark's trim strips only U+0020)."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Strip Unicode white space from both ends (Spark's trim strips only U+0020).
+
+    ``btrim`` with the character set looks at the ends only, so long texts
+    cost no more than short ones.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_white_space(c) -> Column:
