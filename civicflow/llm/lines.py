@@ -57,10 +57,12 @@ def shared_line_bitmaps(docs: DataFrame, id_col: str, text_col: str, min_documen
     lines = spark.read.parquet(path)
     once = lines.groupBy("line", "doc").agg(F.min("pos").alias("pos"))
     rank = F.row_number().over(Window.partitionBy("line").orderBy("doc", "pos"))
-    shared = once.withColumn("rank", rank).where(F.col("rank") <= min_documents).groupBy("line").agg(
+    # Written, so that Spark can split the join below where a line is very common.
+    shared_path = scratch_path(spark, "shared-lines")
+    once.withColumn("rank", rank).where(F.col("rank") <= min_documents).groupBy("line").agg(
         F.count("*").alias("documents"), F.min(F.struct("doc", "pos")).alias("first")) \
-        .where(F.col("documents") == min_documents)
-    drops = lines.join(shared, "line")
+        .where(F.col("documents") == min_documents).select("line", "first").write.parquet(shared_path)
+    drops = lines.join(spark.read.parquet(shared_path), "line")
     if keep_first:
         drops = drops.where(F.struct("doc", "pos") != F.col("first"))
     words = drops.groupBy("doc", F.expr("pos DIV 64").cast("int").alias("word")).agg(

@@ -136,21 +136,21 @@ def fit_labelers(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tup
     """Posterior of each vote combination being real, and the classifier's weights.
 
     ``votes`` has a row of -1, 0 or 1 for each combination and ``counts`` how often it
-    occurs.  Labelers start as right four times in five; as much is their prior.
+    occurs.  Before any vote a proposal is as likely real as not, so that a corpus with few
+    false proposals doesn't make the next one true.  Labelers start as right four times in five.
     """
     hot = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
     prior = np.array([[0.2, 0.4, 0.8], [0.8, 0.6, 0.2]])  # vote given real, given not real
     prior /= prior.sum(axis=1, keepdims=True)
-    rates, share = np.repeat(prior[:, None, :], votes.shape[1], axis=1), 0.5
+    rates = np.repeat(prior[:, None, :], votes.shape[1], axis=1)
     posterior = np.full(len(votes), 0.5)
     for _ in range(rounds):
-        like = [np.log(s) + np.einsum("njv,jv->n", hot, np.log(r)) for s, r in zip((share, 1 - share), rates)]
+        like = [np.einsum("njv,jv->n", hot, np.log(r)) for r in rates]
         posterior = 1 / (1 + np.exp(np.clip(like[1] - like[0], -50, 50)))
         weight = counts * np.stack([posterior, 1 - posterior])
         strength = 10 + 0.05 * counts.sum()
         rates = np.einsum("cn,njv->cjv", weight, hot) + strength * prior[:, None, :]
         rates /= rates.sum(axis=2, keepdims=True)
-        share = (weight[0].sum() + 5) / (counts.sum() + 10)
     features = np.hstack([np.ones((len(votes), 1)), votes])
     weights = np.zeros(features.shape[1])
     for _ in range(30):  # Newton steps with a little shrinkage
