@@ -17,7 +17,9 @@ an empty table gives no rows.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,50 +30,54 @@ from pyspark.sql import functions as F
 from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
-CACHED_WORDS = 400_000  # encoded words remembered by one worker
+CACHED_WORDS = 1_000_000  # encoded words remembered by one worker
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds(dict):
-    """Token ids (little-endian, 32 bits each) of words without spaces, encoded when first met.
+# A comma or full stop between a letter and white space is a token sequence of its own.
+_STOP = re.compile("(?<=[a-zà-öø-ÿ])[.,](?=[ \n]|$)")
 
-    The tokenizer never joins text across white space, so a text's ids are its words' ids.
+
+class WordIds:
+    """Token ids (little-endian, 32 bits each) of texts, remembering those of words met before.
+
+    The tokenizer lower-cases and never joins text across white space, so a text's ids are its
+    words' ids.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, dtype="<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = packed
-        return packed
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        # Letters that lower-case differently by context, and special tokens, are left to the tokenizer.
+        if "Σ" not in text and "İ" not in text and "<|" not in text:
+            text = _STOP.sub(r" \g<0>", text.lower())
+        words = text.replace("\n", " ").split(" ")
+        new = [word for word in set(words) if word not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, list(set(words))
+        if new:
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
 
 _WORD_IDS: dict[str, WordIds] = {}
 
 
-def text_ids(words: WordIds, text: str | None, end_id: int) -> bytes:
-    """Packed token ids of a text, then the end token."""
-    parts = [words[w] for w in (text or "").replace("\n", " ").split(" ") if w]
-    parts.append(np.array([end_id], dtype="<u4").tobytes())
-    return b"".join(parts)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document cut into pieces of at most ``length`` tokens (columns of ``PIECES``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = array("I", [end_id]).tobytes()
         words = _WORD_IDS.get(tokenizer) or _WORD_IDS.setdefault(tokenizer, WordIds(tokenizer))
         for batch in batches:
             out = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = text_ids(words, text.as_py(), end_id)
+                ids = words.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
