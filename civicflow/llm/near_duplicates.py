@@ -37,7 +37,7 @@ COORDINATES = 128  # of a signature, 32 bits each
 TREES = 7
 DEPTH = 3          # branchings below the root's
 BRANCHES = 2
-NODE = 256         # classes compared exhaustively
+NODE = 512         # classes compared exhaustively
 PIVOTS = 8         # classes that all chunks of a large node share
 SLACK = 0.17       # below the threshold, over four standard errors of a signature's estimate
 
@@ -89,28 +89,29 @@ def _value(coordinate) -> F.Column:
 
 
 def tree_nodes(classes: DataFrame) -> DataFrame:
-    """``node``, ``class`` and ``members``: every node with two classes or more that isn't branched."""
+    """``node``, ``class`` and ``members``: every node with two classes or more that isn't branched.
+
+    Signatures are only read where a path is chosen; what is shuffled by node is two numbers.
+    """
     spark = classes.sparkSession
     rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))) \
-        .select("class", "signature", F.xxhash64("tree", _value(F.col("tree") * (COORDINATES // TREES))).alias("node"))
-    done = []
+        .select("class", F.xxhash64("tree", _value(F.col("tree") * (COORDINATES // TREES))).alias("node"))
+    out = None
     for depth in range(DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
         path = scratch_path(spark, f"nodes-{depth}")
-        rows.join(sizes, "node").withColumn("large", F.col("members") > NODE) \
-            .withColumn("signature", F.when(F.col("large"), F.col("signature"))).write.parquet(path)
+        rows.join(sizes, "node").write.parquet(path)
         level = spark.read.parquet(path)
-        last = depth == DEPTH or level.where("large").isEmpty()
-        done.append((level if last else level.where("NOT large")).select("node", "class", "members"))
+        large = level.where(F.col("members") > NODE)
+        last = depth == DEPTH or large.isEmpty()
+        done = level if last else level.where(F.col("members") <= NODE)
+        out = done if out is None else out.unionByName(done)
         if last:
-            break
+            return out
         coordinate = F.pmod(F.xxhash64("node", "branch"), F.lit(COORDINATES)).cast("int")
-        rows = level.where("large").withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))) \
-            .select("class", "signature", F.xxhash64("node", "branch", _value(coordinate)).alias("node"))
-    out = done[0]
-    for level in done[1:]:
-        out = out.unionByName(level)
-    return out
+        rows = large.join(classes.select("class", "signature"), "class") \
+            .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))) \
+            .select("class", F.xxhash64("node", "branch", _value(coordinate)).alias("node"))
 
 
 def _chunked(nodes: DataFrame) -> DataFrame:
@@ -179,6 +180,7 @@ def _confirm(groups: DataFrame, sets: DataFrame, similarity: float, keys: list[s
     percent = round(similarity * 100)
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("class")  # so that groups that overlap find the same links
         names = table["class"].to_pylist()
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
         shingles = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
@@ -243,7 +245,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)],
                                              names=["class", "shingles", "signature"])
 
-    wanted = classes.join(groups.select("class").distinct(), "class").select("class", "signature", "sample.*") \
+    compared = groups.select("class").union(nodes.where(F.col("members") > NODE).select("class")).distinct()
+    wanted = classes.join(compared, "class").select("class", "signature", "sample.*") \
         .withColumnRenamed("id", "sample_id")
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                         docs[text_col].alias("text"))
