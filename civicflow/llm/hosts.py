@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -88,15 +89,14 @@ def first_rule(host: Column, path: Column, rules, value) -> Column:
     return out
 
 
-def _shrink(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """Posterior bad rate of each child under a beta prior at its parent's rate.
+def _shrink(children: DataFrame) -> DataFrame:
+    """Posterior bad rate of each child under a beta prior at its parent's rate, ``prior``.
 
     The prior's weight comes from the method of moments: the spread of the children's
     rates around their parents' beyond what binomial noise explains.
     """
-    both = children.join(parents.select(parent, F.col("rate").alias("prior")), parent, "left")
     noise = F.col("prior") * (1 - F.col("prior"))
-    fit = both.agg(
+    fit = children.agg(
         F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), 2)).alias("spread"),
         F.sum(noise).alias("noise"), F.sum(F.col("n") * noise).alias("scale")).first()
     # E[spread] = noise + (scale - noise) / (weight + 1)
@@ -104,24 +104,32 @@ def _shrink(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     room = (fit["scale"] or 0.0) - (fit["noise"] or 0.0)
     weight = min(max(room / excess - 1, 1.0), 1e6) if excess > 0 and room > 0 else 1e6
     a, b = F.col("prior") * weight + F.col("bad"), (1 - F.col("prior")) * weight + F.col("n") - F.col("bad")
-    return both.withColumns({"rate": a / (a + b), "strength": a + b}).drop("prior")
+    return children.withColumns({"rate": a / (a + b), "strength": a + b}).drop("prior")
 
 
-def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
-    """Posterior rate and strength by ``host``, ``domain`` and ``suffix``, and over ``all``.
+def host_reputation(outcomes: DataFrame) -> tuple[dict[str, DataFrame], float, float]:
+    """Posterior rate and strength by ``host``, ``domain`` and ``suffix``; then both over all pages.
 
     ``outcomes`` has a ``host`` and a boolean ``bad`` for each labelled page.
     """
-    hosts = outcomes.where("bad IS NOT NULL AND host IS NOT NULL").groupBy("host").agg(
-        F.count("*").alias("n"), F.count_if("bad").alias("bad")) \
-        .withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host")),
-                      "all": F.lit("")})
+    spark = outcomes.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    hosts = stored(outcomes.where("bad IS NOT NULL AND host IS NOT NULL").groupBy("host").agg(
+        F.count("*").alias("n"), F.count_if("bad").alias("bad"))
+        .withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))}), "hosts")
+    n, bad = hosts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    rate = (bad + 0.5) / (n + 1)
     level = lambda *keys: hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    every = level("all").withColumns({"rate": (F.col("bad") + 0.5) / (F.col("n") + 1), "strength": F.col("n") + 1.0})
-    suffixes = _shrink(level("suffix", "all"), every, "all")
-    domains = _shrink(level("domain", "suffix"), suffixes, "suffix")
-    return {"all": every, "suffix": suffixes, "domain": domains,
-            "host": _shrink(hosts.select("host", "domain", "n", "bad"), domains, "domain")}
+    under = lambda children, parents, key: children.join(parents.select(key, F.col("rate").alias("prior")), key)
+    suffixes = stored(_shrink(level("suffix").withColumn("prior", F.lit(rate))), "suffixes")
+    domains = stored(_shrink(under(level("domain", "suffix"), suffixes, "suffix")), "domains")
+    return {"suffix": suffixes, "domain": domains,
+            "host": stored(_shrink(under(hosts.drop("suffix"), domains, "domain")), "host-rates")}, rate, n + 1.0
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=PAGE_RULES, url_col: str = "url",
@@ -135,13 +143,14 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=PAGE_RULES, url_col:
     kept = [pages[c] for c in pages.columns if c not in made]
     url = pages[url_col]
     out = pages.select(*kept, url_host(url).alias("host"), url_path(url).alias("path"))
-    levels = host_reputation(outcomes)
+    levels, rate, strength = host_reputation(outcomes)
     keys = {"host": F.col("host"), "domain": registered_domain(F.col("host")),
-            "suffix": host_suffix(F.col("host")), "all": F.lit("")}
+            "suffix": host_suffix(F.col("host"))}
     for name, key in keys.items():
         table = levels[name].select(F.col(name).alias(f"_{name}"), F.struct("rate", "strength").alias(f"_{name}_seen"))
         out = out.join(table, key == F.col(f"_{name}"), "left").drop(f"_{name}")
-    seen = F.coalesce(*[F.col(f"_{name}_seen") for name in keys])
+    seen = F.coalesce(*[F.col(f"_{name}_seen") for name in keys],
+                      F.struct(F.lit(rate).alias("rate"), F.lit(strength).alias("strength")))
     mean = seen["rate"]
     low = mean - z * F.sqrt(mean * (1 - mean) / (seen["strength"] + 1))
     host, path = F.col("host"), F.col("path")

@@ -29,9 +29,9 @@ from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
 SAMPLE = 20_000       # vectors that the centroids are fitted to, at most
-LISTS = 1024          # posting lists, at most
+LISTS = 256           # posting lists, at most
 NEIGHBOURS = 24       # edges of a centroid in the graph
-BEAM = 48             # centroids that a search keeps
+BEAM = 64             # centroids that a search keeps
 CHUNK = 4096          # vectors or queries of a list in one group
 
 
@@ -121,7 +121,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", boundary: float = 1.12, reach: float = 1.35) -> DataFrame:
+                       vector_col: str = "embedding", boundary: float = 1.07, reach: float = 1.35) -> DataFrame:
     """``query_id``, ``rank``, ``id``, ``score``: each query's ``k`` nearest other vectors found.
 
     ``queries`` tells which rows are queries.  A vector is written to the lists of centroids
