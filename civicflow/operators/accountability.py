@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.functions.dates import month_start, parse_date
-from civicflow.functions.text import normalize_person_name
+from civicflow.functions.text import normalize_person_name, trim_unicode
 from civicflow.operators.common import broadcast_if_small
 
 # Vote words as written in roll calls and the vote each one means (compared
@@ -34,7 +34,7 @@ ROLL_CALL_SCHEMA = T.StructType(
 
 def _vote_word(c):
     mapping = F.create_map(*[F.lit(x) for kv in VOTE_WORDS.items() for x in kv])
-    return mapping[F.lower(F.trim(c))]
+    return mapping[F.lower(trim_unicode(c))]
 
 
 def roll_call_entries(roll_calls: DataFrame, supervisors: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def roll_call_entries(roll_calls: DataFrame, supervisors: DataFrame) -> DataFram
     entries = entries.join(names, normalize_person_name(F.col("name")) == F.col("_name_key"), "left")
     supervisor_id = F.coalesce(F.col("given_id"), F.col("_named_id"))
     vote = _vote_word(F.col("word"))
-    vote_date = parse_date(F.trim(F.col("date_text")))
+    vote_date = parse_date(trim_unicode("date_text"))
     problem = (F.when(F.col("shape").isNull(), F.lit("shape"))
                 .when(supervisor_id.isNull(), F.lit("name"))
                 .when(vote.isNull(), F.lit("vote_word"))

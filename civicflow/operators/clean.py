@@ -85,7 +85,7 @@ def type_request_fields(raw: DataFrame) -> DataFrame:
     opened_raw = F.col("opened_date")
     opened_blank = opened_raw.isNull() | (opened_raw == "")
     opened = F.when(opened_blank, F.lit(None).cast("date")).otherwise(parse_date_or_timestamp(opened_raw))
-    district = F.when(F.col("district").rlike("^[0-9]+$"), F.col("district").try_cast("int"))
+    district = F.when(F.col("district").rlike("^-?[0-9]+\\z"), F.col("district").try_cast("int"))
     return raw.select(
         *LANDING_POSITION,
         F.when(sr_id == "", F.lit(None)).otherwise(sr_id).alias("service_request_id"),

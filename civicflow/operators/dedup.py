@@ -183,8 +183,7 @@ def tier_metrics(vectors: DataFrame, include_fuzzy: bool = False) -> DataFrame:
                       (F.col("r.rows") / F.col("input")).cast("double").alias("share"))
 
 
-def connected_components(spark, edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(spark, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): the least node of each connected component of an undirected graph.
 
     Min-label propagation over the edges with pointer jumping, one
@@ -198,7 +197,7 @@ def connected_components(spark, edges: DataFrame, src: str = "src", dst: str = "
     e = e.checkpoint(eager=True)
     labels = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")) \
         .withColumnRenamed("u", "node").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         pushed = e.join(labels.withColumnRenamed("node", "u"), "u").groupBy("v").agg(
             F.min("label").alias("pushed"))
         step = labels.join(pushed.withColumnRenamed("v", "node"), "node", "left") \
@@ -211,8 +210,7 @@ def connected_components(spark, edges: DataFrame, src: str = "src", dst: str = "
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new_labels
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def duplicate_groups(spark, marks: DataFrame) -> DataFrame:

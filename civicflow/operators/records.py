@@ -18,7 +18,7 @@ from civicflow.functions.jsonx import extract_text_fields
 
 LANDING_POSITION = ("source_file", "row_number", "ingested_at")
 # An integer as written in a file: optional spaces, optional sign, digits, optional spaces.
-INTEGER_TEXT = "^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = "^ *[+-]?[0-9]+ *\\z"
 
 
 @dataclass(frozen=True)

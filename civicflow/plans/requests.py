@@ -197,7 +197,7 @@ typed AS (
          (raw_opened IS NULL OR raw_opened = '') AS opened_blank,
          {_trim_sql('category')} AS category, {_trim_sql('subcategory')} AS subcategory,
          {_trim_sql('description')} AS description, {_trim_sql('agency_notes')} AS agency_notes,
-         CASE WHEN regexp_full_match(raw_district, '[0-9]+') THEN TRY_CAST(raw_district AS INTEGER) END AS district,
+         CASE WHEN regexp_full_match(raw_district, '-?[0-9]+') THEN TRY_CAST(raw_district AS INTEGER) END AS district,
          {_trim_sql('status')} AS status
   FROM raw),
 readable AS (
