@@ -7,7 +7,8 @@ is branched again by two more coordinates.  Small nodes are compared exhaustivel
 signatures; classes that look alike are then compared on their full shingle sets, and links
 at or above the similarity are kept, as many as it takes to connect them.
 
-Nodes that stay large after ``DEPTH`` branchings hold near copies of one text.  They are cut
+A large node whose classes are alike on the whole holds near copies of one text; branching
+would only repeat them.  Such nodes, and those still large after ``DEPTH`` branchings, are cut
 into chunks that share a few pivots.  Classes that then still lie outside their node's main
 group are compared with every chunk of the node, so that no link is lost to the cutting.
 
@@ -39,6 +40,8 @@ DEPTH = 3          # branchings below the root's
 BRANCHES = 2
 NODE = 512         # classes compared exhaustively
 PIVOTS = 8         # classes that all chunks of a large node share
+SIGNS = 32         # coordinates whose lowest bits estimate how alike a node's classes are
+MAP_ROWS = 4096    # of the bit map that names wanted texts; each has 4 KB, so it never exceeds 16 MB
 SLACK = 0.17       # below the threshold, over four standard errors of a signature's estimate
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -63,39 +66,51 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_hash``, ``n_shingles``, ``class`` (hash of the set) and ``signature``."""
+    """``id``, ``text_hash``, ``n_shingles``, ``class`` (hash of the set), ``signs`` and ``signature``."""
     schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
-                        ("class", pa.int64()), ("signature", pa.binary())])
+                        ("class", pa.int64()), ("signs", pa.int64()), ("signature", pa.binary())])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, signatures = [], [], []
+            sizes, classes, signs, signatures = [], [], [], []
             for data in as_bytes(batch.column(2)):
                 shingles = shingle_set(data, words)
                 sizes.append(len(shingles))
                 classes.append(int(mix(mix(shingles).sum(keepdims=True)).view(np.int64)[0]))
-                signatures.append(signature(shingles).tobytes() if len(shingles) else None)
+                least = signature(shingles)
+                signs.append(int(np.packbits(least[:SIGNS] & 1).view(np.uint32)[0]))
+                signatures.append(least.tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(signatures, pa.binary())], schema=schema)
+                 pa.array(signs, pa.int64()), pa.array(signatures, pa.binary())], schema=schema)
 
     return docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                        docs[text_col].alias("text")) \
-        .mapInArrow(sketch, "id long, text_hash long, n_shingles long, class long, signature binary")
+        .mapInArrow(sketch, "id long, text_hash long, n_shingles long, class long, signs long, signature binary")
 
 
 def _value(coordinate) -> F.Column:
     return F.substring("signature", coordinate * 4 + 1, F.lit(4))
 
 
-def tree_nodes(classes: DataFrame) -> DataFrame:
+def _mean_similarity() -> F.Column:
+    """How alike the classes of a group are on average.
+
+    Two classes agree on a coordinate as often as they are alike, and else their signs cancel
+    out, so the squared mean sign estimates the share of pairs that agree.
+    """
+    means = [2 * F.avg(F.getbit("signs", F.lit(i))) - 1 for i in range(SIGNS)]
+    return sum((m * m for m in means), F.lit(0.0)) / SIGNS
+
+
+def tree_nodes(classes: DataFrame, similarity: float) -> DataFrame:
     """``node``, ``class`` and ``members``: every node with two classes or more that isn't branched.
 
     Signatures are only read where a path is chosen; what is shuffled by node is two numbers.
     """
     spark = classes.sparkSession
     rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))) \
-        .select("class", F.xxhash64("tree", _value(F.col("tree") * (COORDINATES // TREES))).alias("node"))
+        .select("class", "signs", F.xxhash64("tree", _value(F.col("tree") * (COORDINATES // TREES))).alias("node"))
     out = None
     for depth in range(DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
@@ -103,15 +118,20 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
         rows.join(sizes, "node").write.parquet(path)
         level = spark.read.parquet(path)
         large = level.where(F.col("members") > NODE)
-        last = depth == DEPTH or large.isEmpty()
-        done = level if last else level.where(F.col("members") <= NODE)
+        if depth == DEPTH or large.isEmpty():
+            return level if out is None else out.unionByName(level)
+        alike = large.groupBy("node") \
+            .agg((_mean_similarity() >= similarity - SLACK).alias("alike"))
+        path = scratch_path(spark, f"large-nodes-{depth}")
+        large.join(alike, "node").write.parquet(path)
+        large = spark.read.parquet(path)
+        done = level.where(F.col("members") <= NODE).unionByName(large.where("alike").drop("alike"))
         out = done if out is None else out.unionByName(done)
-        if last:
-            return out
+        large = large.where("NOT alike")
         coordinate = F.pmod(F.xxhash64("node", "branch"), F.lit(COORDINATES)).cast("int")
         rows = large.join(classes.select("class", "signature"), "class") \
             .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))) \
-            .select("class", F.xxhash64("node", "branch", _value(coordinate)).alias("node"))
+            .select("class", "signs", F.xxhash64("node", "branch", _value(coordinate)).alias("node"))
 
 
 def _chunked(nodes: DataFrame) -> DataFrame:
@@ -125,6 +145,20 @@ def _chunked(nodes: DataFrame) -> DataFrame:
         .unionByName(large.select("node", F.explode(parts).alias("part"), "class"))
 
 
+def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``text_hash`` isn't wanted, so that few texts are shuffled.
+
+    The bit map has a fixed size; the fuller it is, the more unwanted texts pass.
+    """
+    slot = F.pmod("text_hash", F.lit(MAP_ROWS * 32768))
+    bits = wanted.select(F.shiftright(slot, 15).alias("row"), (slot % 32768).alias("bit")) \
+        .groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.substring("bits", (F.shiftright(slot % 32768, 3) + 1).cast("int"), F.lit(1))
+    found = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (slot % 8).cast("int")) == 1
+    return texts.withColumn("row", F.shiftright(slot, 15)).join(F.broadcast(bits), "row").where(found) \
+        .select(*texts.columns)
+
+
 class Groups:
     """Disjoint sets over positions."""
 
@@ -205,21 +239,24 @@ def _confirm(groups: DataFrame, sets: DataFrame, similarity: float, keys: list[s
 
 
 def _outsiders(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """``node``, ``part``, ``other``, ``class``, ``known``: chunks of large nodes beside those outside the main group."""
+    """``node``, ``part``, ``other``, ``class``, ``known``: chunks of large nodes beside those outside the main group.
+
+    Those outside are few as a rule and dealt into as few ``other`` chunks as hold them.
+    """
     known = nodes.where(F.col("members") > NODE).join(components, F.col("class") == F.col("member"), "left") \
-        .select("node", "class", "members", F.coalesce("component", "class").alias("known"))
+        .select("node", "class", F.coalesce("component", "class").alias("known"))
     counts = known.groupBy("node", "known").agg(F.count("*").alias("n"))
-    main = counts.groupBy("node").agg(F.max_by("known", "n").alias("main"), F.count("*").alias("groups")) \
-        .where("groups > 1").select("node", "main")
-    mixed = known.join(main, "node").withColumn("outside", F.col("known") != F.col("main")) \
-        .withColumn("chunks", F.ceil(F.col("members") / (NODE // 2)).cast("int")) \
-        .withColumn("at", F.pmod(F.xxhash64("class"), "chunks").cast("int"))
-    every = F.sequence(F.lit(0), F.col("chunks") - 1)
-    inside = mixed.select("node", "class", "known", F.col("at").alias("part"), F.explode(every).alias("other"))
-    beside = mixed.where("outside").select("node", "class", "known", F.explode(every).alias("part"),
-                                           F.col("at").alias("other"))
-    filled = beside.select("node", "part", "other").distinct()
-    return inside.join(filled, ["node", "part", "other"], "left_semi").unionByName(beside, allowMissingColumns=True) \
+    main = counts.groupBy("node").agg(F.max_by("known", "n").alias("main"), F.sum("n").alias("members"),
+                                      (F.sum("n") - F.max("n")).alias("beside")).where("beside > 0")
+
+    def at(count: str) -> tuple[F.Column, F.Column]:
+        chunks = F.ceil(F.col(count) / (NODE // 2)).cast("int")
+        return F.pmod(F.xxhash64("class"), chunks).cast("int"), F.explode(F.sequence(F.lit(0), chunks - 1))
+
+    (part, parts), (other, others) = at("members"), at("beside")
+    mixed = known.join(main, "node")
+    return mixed.select("node", part.alias("part"), others.alias("other"), "class", "known") \
+        .unionByName(mixed.where("known != main").select("node", parts.alias("part"), other.alias("other"), "class", "known")) \
         .distinct()
 
 
@@ -235,8 +272,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
 
     rows = stored(sketches(docs, words, id_col, text_col), "sketches")
     classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(
-        F.first("signature").alias("signature"), F.min(F.struct("text_hash", "id")).alias("sample")), "classes")
-    nodes = tree_nodes(classes)
+        F.first("signs").alias("signs"), F.first("signature").alias("signature"), F.min(F.struct("text_hash", "id")).alias("sample")), "classes")
+    nodes = tree_nodes(classes, similarity)
     groups = stored(_look_alikes(_chunked(nodes), classes, similarity), "groups")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,10 +283,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
                                              names=["class", "shingles", "signature"])
 
     compared = groups.select("class").union(nodes.where(F.col("members") > NODE).select("class")).distinct()
-    wanted = classes.join(compared, "class").select("class", "signature", "sample.*") \
-        .withColumnRenamed("id", "sample_id")
+    wanted = stored(classes.join(compared, "class").select("class", "signature", "sample.*")
+                    .withColumnRenamed("id", "sample_id"), "wanted")
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                         docs[text_col].alias("text"))
+    texts = _among(texts, wanted)
     sets = texts.join(wanted, (texts["text_hash"] == wanted["text_hash"]) & texts["id"].eqNullSafe(wanted["sample_id"])) \
         .select("class", "text", "signature").mapInArrow(shingles, "class long, shingles binary, signature binary")
     sets = stored(sets.groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("signature").alias("signature")),

@@ -101,6 +101,22 @@ def test_large_groups_are_cut_and_rejoined(spark, monkeypatch):
     assert {(r["id"], r["component_id"]) for r in found} == {(i, c) for i, _, c in _components(rows, 4)}
 
 
+def test_copies_outside_the_main_group_are_linked(spark, monkeypatch):
+    monkeypatch.setattr("civicflow.llm.near_duplicates.NODE", 16)
+    rng = np.random.default_rng(5)
+    text = rng.integers(0, 5000, 300).astype(str)
+    rows = []
+    for copy in range(90):  # the last thirty differ from the others by more than the threshold
+        changed = text.copy()
+        if copy >= 60:
+            changed[:12 * 4:4] = "other"
+        changed[rng.integers(60, 300, 2)] = f"c{copy}"
+        rows.append((copy, " ".join(changed)))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {(r["id"], r["component_id"]) for r in found} == {(i, c) for i, _, c in _components(rows, 4)}
+    assert len({r["component_id"] for r in found}) == 2
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
