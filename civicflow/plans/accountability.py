@@ -183,8 +183,8 @@ def all_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [behaviour, contradictions, *outcomes])
 
 
-def flashpoints(receipts: DataFrame, min_sources: int = 2, min_tiers: int = 2) -> DataFrame:
-    """Pairs whose receipts come from several independent sources and tiers."""
+def flashpoints(receipts: DataFrame, min_sources: int = 2, min_tiers: int = 3) -> DataFrame:
+    """Pairs whose receipts come from several independent sources and from all three tiers."""
     g = receipts.groupBy("supervisor_id", "subject").agg(
         F.array_sort(F.collect_set("tier")).alias("tiers"),
         F.count(F.lit(1)).alias("receipts"),

@@ -90,3 +90,14 @@ def test_quarantine_split_tables_partition_the_input(spark, tmp_path):
                    "f2.csv": (False, ["null_key", "unknown_district"]), "f3.csv": (True, [])}
     write_quarantine_split(split, str(tmp_path / "ok"), str(tmp_path / "bad"))
     assert spark.read.parquet(str(tmp_path / "ok")).count() + spark.read.parquet(str(tmp_path / "bad")).count() == 4
+
+
+def test_flashpoints_need_receipts_of_all_three_tiers(spark):
+    from civicflow.plans.accountability import flashpoints
+    rows = [("a", "housing", "behavior", "h1"), ("a", "housing", "contradiction", "h2"), ("a", "housing", "outcome", "h3"),
+            ("a", "parks", "behavior", "h1"), ("a", "parks", "contradiction", "h2"),
+            ("b", "housing", "outcome", "h3"), ("b", "housing", "outcome", "h4")]
+    receipts = spark.createDataFrame(rows, "supervisor_id string, subject string, tier string, source_hash string") \
+        .selectExpr("*", "DATE'2024-01-01' AS event_date")
+    found = flashpoints(receipts).collect()
+    assert [(r["supervisor_id"], r["subject"], r["receipts"], r["sources"]) for r in found] == [("a", "housing", 3, 3)]
