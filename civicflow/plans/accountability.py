@@ -60,6 +60,24 @@ def flashpoint_evidence_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.evidence_trail(platform_contradictions(spark, base_dir))
 
 
+def voting_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vote with its supervisor's name and district on that day and the file's title, committee and subject.
+
+    Of a file listed more than once, the row with the greatest title counts.
+    """
+    cast = votes(spark, base_dir).select("file_no", "supervisor_id", "vote_date", "vote")
+    key = ["file_no", "supervisor_id", "vote_date"]
+    seats = _t(spark, base_dir, "seat_history")
+    seated = cast.select("supervisor_id", "vote_date").distinct().join(seats, "supervisor_id") \
+        .where("valid_from <= vote_date AND (valid_to IS NULL OR vote_date < valid_to)") \
+        .groupBy("supervisor_id", "vote_date").agg(F.max_by("district", "valid_from").alias("district"))
+    names = _t(spark, base_dir, "supervisor_ref").groupBy("supervisor_id").agg(F.min("full_name").alias("full_name"))
+    files = _t(spark, base_dir, "legislative_files").groupBy("file_no").agg(
+        F.max(F.struct("title", "committee", "subject", "introduced_date")).alias("file"))
+    return cast.join(names, "supervisor_id", "left").join(seated, ["supervisor_id", "vote_date"], "left") \
+        .join(files, "file_no", "left").select(*key, "vote", "full_name", "district", "file.*")
+
+
 def seat_history_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history of district holders from weekly roster sightings."""
     return build_seat_history(_t(spark, base_dir, "roster_sightings"))
@@ -295,6 +313,17 @@ trail AS (
 
 ROLL_CALL_NORMALIZE_SQL = f"WITH {VOTES_CTE} SELECT * FROM votes"
 
+VOTING_RECORD_REPORT_SQL = f"""WITH {VOTES_CTE},
+listed AS (SELECT *, row_number() OVER (PARTITION BY file_no ORDER BY title DESC NULLS LAST, committee DESC NULLS LAST,
+                                        subject DESC NULLS LAST, introduced_date DESC NULLS LAST) AS place
+           FROM legislative_files)
+SELECT v.file_no, v.supervisor_id, v.vote_date, v.vote, s.full_name,
+       (SELECT h.district FROM seat_history h WHERE h.supervisor_id = v.supervisor_id AND h.valid_from <= v.vote_date
+          AND (h.valid_to IS NULL OR v.vote_date < h.valid_to) ORDER BY h.valid_from DESC LIMIT 1) AS district,
+       f.title, f.committee, f.subject, f.introduced_date
+FROM votes v LEFT JOIN supervisor_ref s ON s.supervisor_id = v.supervisor_id
+LEFT JOIN listed f ON f.file_no = v.file_no AND f.place = 1"""
+
 LEGISLATIVE_BEHAVIOR_SQL = f"""WITH {VOTES_CTE}
 SELECT supervisor_id, count(*) AS votes, count(*) FILTER (WHERE vote = 'absent') AS absences,
        count(*) FILTER (WHERE vote = 'absent') / count(*) AS absence_rate,

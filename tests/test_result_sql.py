@@ -20,6 +20,7 @@ CASES = [
     (requests, "request_address_normalize"), (requests, "request_canonical_text"),
     (requests, "request_status_latest"), (requests, "late_arrival_report"),
     (accountability, "roll_call_normalize"), (accountability, "legislative_behavior"),
+    (accountability, "voting_record_report"),
     (accountability, "vote_file_delay"), (accountability, "platform_contradictions"),
     (accountability, "flashpoint_evidence_trail"), (accountability, "seat_history_build"),
     (accountability, "eviction_supervisor_asof"), (accountability, "eviction_dimension_enrich"),
