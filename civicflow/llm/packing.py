@@ -17,13 +17,13 @@ an empty table gives no rows.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +31,20 @@ from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
 CACHED_WORDS = 1_000_000  # encoded words remembered by one worker
+TOGETHER = 50             # new words encoded in one call
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
-
+# Between words that are encoded together; a token of its own.
+_MARK = "\x01"
+# Texts that may lower-case differently before than after normalisation, or hold special tokens.
+_AS_IT_IS = r"[\p{M}Σİ]|<\|"
 # A comma or full stop between a letter and white space is a token sequence of its own.
-_STOP = re.compile("(?<=[a-zà-öø-ÿ])[.,](?=[ \n]|$)")
+_STOP = r"([a-zà-öø-ÿ])([.,])([ \n]|$)"
 
 
 class WordIds:
-    """Token ids (little-endian, 32 bits each) of texts, remembering those of words met before.
+    """Token ids of texts, remembering those of words met before.
 
     The tokenizer lower-cases and never joins text across white space, so a text's ids are its
     words' ids.
@@ -49,20 +53,56 @@ class WordIds:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        # Letters that lower-case differently by context, and special tokens, are left to the tokenizer.
-        if "Σ" not in text and "İ" not in text and "<|" not in text:
-            text = _STOP.sub(r" \g<0>", text.lower())
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set(words))
-        if new:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        self.mark, = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.first = np.zeros(1, np.int64)  # where each word's ids begin, and where the last one's end
+        self.ids = np.empty(0, np.uint32)
+
+    def learn(self, words: pa.Array) -> None:
+        plain, marked = pc.match_substring_regex(words, "^[a-z]+$"), pc.match_substring(words, _MARK)
+        rest = words.filter(pc.invert(pc.or_(plain, marked)))
+        texts = rest.to_pylist()
+        # Words of plain letters need no normalisation or splitting.
+        alone = [[token.id for token in self.tokenizer.model.tokenize(word)] for word in words.filter(plain).to_pylist()]
+        alone += [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words.filter(marked).to_pylist()]
+        found = [np.fromiter(chain.from_iterable(alone), np.uint32)]
+        sizes = [np.fromiter(map(len, alone), np.int64)]
+        joined = [f" {_MARK} ".join(texts[i:i + TOGETHER]) + f" {_MARK}" for i in range(0, len(texts), TOGETHER)]
+        for encoding in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(encoding.ids, np.uint32)
+            sizes.append(np.diff(np.flatnonzero(ids == self.mark), prepend=-1) - 1)
+            found.append(ids[ids != self.mark])
+        self.words = pa.concat_arrays([self.words, words.filter(plain), words.filter(marked), rest])
+        self.first = np.concatenate([self.first, self.first[-1] + np.concatenate(sizes).cumsum()])
+        self.ids = np.concatenate([self.ids, *found])
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Positions of distinct ``words`` among the remembered ones."""
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.forget()
+            new = words
+        if len(new):
+            self.learn(new)
+        return pc.index_in(words, value_set=self.words).to_numpy()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null one has none."""
+        texts = pc.fill_null(texts, "")
+        texts = pc.if_else(pc.match_substring_regex(texts, _AS_IT_IS), texts, pc.utf8_lower(texts))
+        texts = pc.replace_substring_regex(texts, _STOP, r"\1 \2\3")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        places = self.places(coded.dictionary)[coded.indices.to_numpy()]
+        ends = pc.list_value_length(split).to_numpy().cumsum(dtype=np.int64)
+        for low, high in zip([0, *ends[:-1]], ends):
+            first = self.first[places[low:high]]
+            sizes = self.first[places[low:high] + 1] - first
+            before = sizes.cumsum() - sizes
+            yield self.ids[np.repeat(first - before, sizes) + np.arange(sizes.sum())]
 
 
 _WORD_IDS: dict[str, WordIds] = {}
@@ -72,15 +112,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document cut into pieces of at most ``length`` tokens (columns of ``PIECES``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = array("I", [end_id]).tobytes()
         words = _WORD_IDS.get(tokenizer) or _WORD_IDS.setdefault(tokenizer, WordIds(tokenizer))
         for batch in batches:
             out = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.encode(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for piece, at in enumerate(range(0, len(ids), length)):
+                    part = ids[at:at + length]
+                    out.append((doc, piece, at, len(part), zlib.crc32(part)))
             columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],

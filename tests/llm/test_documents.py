@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from civicflow.llm.language import fit_model, language_of, subwords, train_langu
 from civicflow.llm.lines import SHARED_LINES_SQL, drop_shared_lines, shared_line_removal
 from civicflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from civicflow.llm.ngram_lm import score_texts
-from civicflow.llm.packing import best_fit_plan, pack_documents
+from civicflow.llm.packing import WordIds, best_fit_plan, pack_documents
 from civicflow.llm.shards import balanced_shards
 from tests.llm.rows import LOWER, ODD, TEXT, odd_documents, words
 from tests.oracle import compare
@@ -164,6 +165,16 @@ def test_packing_round_trip(spark):
     assert pack_documents(odd_documents(spark, []), path).count() == 0
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    ids = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = np.random.default_rng(3)
+    # Letters that lower-case or compose in unusual ways, marks, stops and special tokens, made up for the test.
+    parts = [*"aAÀéßΣİσ .,\n'sST0\u0301\u030cJ\x01<|>&ǅ\t\u3000", "<|endoftext|>", "<|ENDOFTEXT|>", "word. "]
+    texts = [None, "", " ", *("".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(3000))]
+    for text, found in zip(texts, ids.encode(pa.array(texts, pa.string())), strict=True):
+        assert found.tolist() == ids.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_fit_plan_places_every_piece_once(seed):
     counts = Counter(np.random.default_rng(seed).integers(1, 101, 500 * seed + 1).tolist())
