@@ -31,7 +31,8 @@ from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
 CACHED_WORDS = 1_000_000  # encoded words remembered by one worker
-TOGETHER = 50             # new words encoded in one call
+TOGETHER = 50             # new words encoded as one text
+TEXTS = 2500              # split into words together
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -81,12 +82,14 @@ class WordIds:
 
     def places(self, words: pa.Array) -> np.ndarray:
         """Positions of distinct ``words`` among the remembered ones."""
-        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        places = pc.index_in(words, value_set=self.words)
+        if not places.null_count:
+            return places.to_numpy()
+        new = words.filter(places.is_null())
         if len(self.words) + len(new) > CACHED_WORDS:
             self.forget()
             new = words
-        if len(new):
-            self.learn(new)
+        self.learn(new)
         return pc.index_in(words, value_set=self.words).to_numpy()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -98,6 +101,7 @@ class WordIds:
         coded = split.flatten().dictionary_encode()
         places = self.places(coded.dictionary)[coded.indices.to_numpy()]
         ends = pc.list_value_length(split).to_numpy().cumsum(dtype=np.int64)
+        del texts, split, coded
         for low, high in zip([0, *ends[:-1]], ends):
             first = self.first[places[low:high]]
             sizes = self.first[places[low:high] + 1] - first
@@ -113,7 +117,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
     """Every document cut into pieces of at most ``length`` tokens (columns of ``PIECES``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WORD_IDS.get(tokenizer) or _WORD_IDS.setdefault(tokenizer, WordIds(tokenizer))
-        for batch in batches:
+        # Few texts at a time, since their words take several times their room.
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, len(whole), TEXTS)):
             out = []
             for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
