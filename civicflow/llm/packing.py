@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
-CACHED_WORDS = 1_000_000  # encoded words remembered by one worker
+CACHED_WORDS = 500_000    # encoded words remembered by one worker
 TOGETHER = 50             # new words encoded as one text
 TEXTS = 2500              # split into words together
 
