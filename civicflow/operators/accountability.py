@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from civicflow.functions.dates import month_start, parse_date
 from civicflow.functions.text import normalize_person_name, trim_unicode
-from civicflow.operators.common import broadcast_if_small
 
 # Vote words as written in roll calls and the vote each one means (compared
 # lower-cased and trimmed; any other word is not a vote).
@@ -76,7 +75,7 @@ def roll_call_entries(roll_calls: DataFrame, supervisors: DataFrame) -> DataFram
                     for c in ("file_no", "date_text", "given_id", "name", "word")])
     entries = reduce(DataFrame.unionByName, [long_rows, wide_rows, tally_rows, unknown_shape])
 
-    names = broadcast_if_small(supervisors.select(
+    names = (supervisors.select(
         normalize_person_name("full_name").alias("_name_key"),
         F.col("supervisor_id").alias("_named_id")).distinct())
     entries = entries.join(names, normalize_person_name(F.col("name")) == F.col("_name_key"), "left")
@@ -156,7 +155,7 @@ def platform_contradictions(votes: DataFrame, files: DataFrame, positions: DataF
     """Votes against the position a supervisor held on the file's subject on the vote date."""
     subjects = files.where(F.col("subject").isNotNull()).select("file_no", "subject").distinct()
     voted = votes.join(subjects, "file_no")
-    pos = broadcast_if_small(clean_positions(positions).withColumnRenamed("subject", "_p_subject")
+    pos = (clean_positions(positions).withColumnRenamed("subject", "_p_subject")
                              .withColumnRenamed("supervisor_id", "_p_sup"))
     cand = voted.join(pos, (F.col("supervisor_id") == F.col("_p_sup"))
                       & (F.col("subject") == F.col("_p_subject"))

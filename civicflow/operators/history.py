@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.operators.common import broadcast_if_small
 
 
 def build_seat_history(sightings: DataFrame) -> DataFrame:
@@ -62,7 +61,6 @@ def attribute_holder(facts: DataFrame, history: DataFrame, district_col: str, da
     segs = seat_segments(history).select(
         F.col("district").alias("_seg_district"), "seg_start", "seg_end",
         F.col("supervisor_id").alias("_holder"))
-    segs = broadcast_if_small(segs)
     cond = ((F.col(district_col).cast("long") == F.col("_seg_district"))
             & (F.col(date_col) >= F.col("seg_start"))
             & (F.col("seg_end").isNull() | (F.col(date_col) < F.col("seg_end"))))
@@ -72,10 +70,10 @@ def attribute_holder(facts: DataFrame, history: DataFrame, district_col: str, da
 
 def enrich_with_dimensions(facts: DataFrame, districts: DataFrame, supervisors: DataFrame) -> DataFrame:
     """Add district name and population, and the supervisor's full name."""
-    d = broadcast_if_small(districts.select(
+    d = (districts.select(
         F.col("district").cast("long").alias("_d"), F.col("name").alias("district_name"),
         "population"))
-    s = broadcast_if_small(supervisors.select(
+    s = (supervisors.select(
         F.col("supervisor_id").alias("_s"), F.col("full_name").alias("supervisor_name")))
     out = facts.join(d, F.col("district").cast("long") == F.col("_d"), "left").drop("_d")
     return out.join(s, F.col("supervisor_id") == F.col("_s"), "left").drop("_s")

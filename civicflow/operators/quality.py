@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.operators.common import broadcast_if_small
 
 
 def count_missing_refs(df: DataFrame, column: str, dim: DataFrame, dim_column: str,
@@ -17,7 +16,7 @@ def count_missing_refs(df: DataFrame, column: str, dim: DataFrame, dim_column: s
     if cast:
         keys = keys.select(F.col("_ref").cast(cast).alias("_ref"))
     probe = df.where(F.col(column).isNotNull())
-    return probe.join(broadcast_if_small(keys), probe[column] == F.col("_ref"), "left_anti")
+    return probe.join(keys, probe[column] == F.col("_ref"), "left_anti")
 
 
 def flag_known(df: DataFrame, column: str, dim: DataFrame, dim_column: str,
@@ -26,7 +25,7 @@ def flag_known(df: DataFrame, column: str, dim: DataFrame, dim_column: str,
     keys = dim.select(F.col(dim_column).alias("_ref")).where("_ref IS NOT NULL").distinct()
     if cast:
         keys = keys.select(F.col("_ref").cast(cast).alias("_ref")).distinct()
-    keys = broadcast_if_small(keys.withColumn(flag, F.lit(True)))
+    keys = keys.withColumn(flag, F.lit(True))
     return df.join(keys, df[column] == F.col("_ref"), "left").drop("_ref") \
              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.text import normalize_address
 from civicflow.operators import accountability as A
-from civicflow.operators.common import broadcast_if_small
 from civicflow.operators.history import attribute_holder, build_seat_history, enrich_with_dimensions
 from civicflow.plans import evictions as E
 from civicflow.plans import requests as R
@@ -134,7 +133,7 @@ def district_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     rq = A.monthly_distinct_counts(R.with_business_key(R.request_staging(spark, base_dir)),
                                    "opened_date", "business_key").withColumnRenamed("cases", "requests")
     both = ev.join(rq, ["district", "month"], "full")
-    dims = broadcast_if_small(_t(spark, base_dir, "district_ref").select(
+    dims = (_t(spark, base_dir, "district_ref").select(
         F.col("district").alias("_d"), "name", "population"))
     out = both.join(dims, F.col("district").cast("long") == F.col("_d")).drop("_d")
     ev_n, rq_n = F.coalesce("evictions", F.lit(0)), F.coalesce("requests", F.lit(0))
