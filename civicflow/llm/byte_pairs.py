@@ -53,6 +53,7 @@ class BytePairs:
             self.tokens[rank] = token
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
+        self.sizes = [len(token) for token in self.tokens]
         self.vocabulary = pa.array(self.tokens, pa.binary())
         self.shorter, self.halves = cache(self._shorter), cache(self._halves)
         self.encode_known = lru_cache(KNOWN_PIECES)(self.encode_piece)
@@ -93,41 +94,45 @@ class BytePairs:
             else:
                 return True
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of a piece, as 32-bit numbers."""
         data = piece.encode()
         if data in self.ranks:
-            return self.ranks[data],
-        longest = array("i", bytes(4 * len(data)))
+            return array("i", (self.ranks[data],)).tobytes()
+        sizes, adjacent, shorter = self.sizes, self.adjacent, self.shorter
+        size = len(data)
+        longest = [0] * size
         for last, token in self.automaton.iter(data.decode("latin-1")):
-            longest[last + 1 - len(self.tokens[token])] = token  # longer matches end later
-        failed = bytearray(len(data) + 1)  # ends of beginnings that can't be continued
-        out: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(data):
+            longest[last + 1 - sizes[token]] = token  # longer matches end later
+        failed = set()  # ends of beginnings that can't be continued
+        out = array("i")
+        at, token, before = 0, longest[0], None
+        while at < size:
             while token is not None:
-                end = at + len(self.tokens[token])
-                if not failed[end] and (not out or self.adjacent(out[-1], token)):
+                end = at + sizes[token]
+                if (before is None or adjacent(before, token)) and end not in failed:
                     break
-                token = self.shorter(token)
+                token = shorter(token)
             if token is None:
-                failed[at] = True
+                failed.add(at)
                 last = out.pop()
-                at -= len(self.tokens[last])
-                token = self.shorter(last)
+                before = out[-1] if out else None
+                at -= sizes[last]
+                token = shorter(last)
             else:
                 out.append(token)
-                at = end
-                token = longest[at] if at < len(data) else None
-        return tuple(out)
+                at, before = end, token
+                token = longest[at] if at < size else None
+        return out.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        out = [np.empty(0, np.int32)]
+        out = []
         for part in stretches(text):
             pieces = self.split.findall(part)
             encode = self.encode_known if max(map(len, pieces)) <= KNOWN_LENGTH else self.encode_piece
-            out.append(np.fromiter(chain.from_iterable(map(encode, pieces)), np.int32))
-        return np.concatenate(out)
+            out.append(b"".join(map(encode, pieces)))
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
