@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicflow.llm.text_hash import text_parts
 from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
-CACHED_WORDS = 500_000    # encoded words remembered by one worker
+CACHED_WORDS = 200_000    # encoded words remembered by one worker
 TOGETHER = 50             # new words encoded as one text
-TEXTS = 2500              # split into words together
+SPLIT_BYTES = 1 << 20     # text split into words together
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -58,39 +59,35 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.first = np.zeros(1, np.int64)  # where each word's ids begin, and where the last one's end
-        self.ids = np.empty(0, np.uint32)
+        self.known: dict[str, bytes] = {}  # 32-bit ids of each word
 
     def learn(self, words: pa.Array) -> None:
         plain, marked = pc.match_substring_regex(words, "^[a-z]+$"), pc.match_substring(words, _MARK)
-        rest = words.filter(pc.invert(pc.or_(plain, marked)))
-        texts = rest.to_pylist()
         # Words of plain letters need no normalisation or splitting.
-        alone = [[token.id for token in self.tokenizer.model.tokenize(word)] for word in words.filter(plain).to_pylist()]
-        alone += [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words.filter(marked).to_pylist()]
-        found = [np.fromiter(chain.from_iterable(alone), np.uint32)]
-        sizes = [np.fromiter(map(len, alone), np.int64)]
-        joined = [f" {_MARK} ".join(texts[i:i + TOGETHER]) + f" {_MARK}" for i in range(0, len(texts), TOGETHER)]
-        for encoding in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        for word in words.filter(plain).to_pylist():
+            self.known[word] = array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+        for word in words.filter(marked).to_pylist():
+            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        rest = words.filter(pc.invert(pc.or_(plain, marked))).to_pylist()
+        groups = [rest[i:i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
+        joined = [f" {_MARK} ".join(group) + f" {_MARK}" for group in groups]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(encoding.ids, np.uint32)
-            sizes.append(np.diff(np.flatnonzero(ids == self.mark), prepend=-1) - 1)
-            found.append(ids[ids != self.mark])
-        self.words = pa.concat_arrays([self.words, words.filter(plain), words.filter(marked), rest])
-        self.first = np.concatenate([self.first, self.first[-1] + np.concatenate(sizes).cumsum()])
-        self.ids = np.concatenate([self.ids, *found])
-
-    def places(self, words: pa.Array) -> np.ndarray:
-        """Positions of distinct ``words`` among the remembered ones."""
-        places = pc.index_in(words, value_set=self.words)
-        if not places.null_count:
-            return places.to_numpy()
-        new = words.filter(places.is_null())
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.forget()
-            new = words
-        self.learn(new)
-        return pc.index_in(words, value_set=self.words).to_numpy()
+            ends = np.flatnonzero(ids == self.mark)
+            for word, low, high in zip(group, [0, *(ends + 1)], ends):
+                self.known[word] = ids[low:high].tobytes()
+
+    def ids_of(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct ``words``."""
+        found = [self.known.get(word) for word in words.to_pylist()]
+        new = words.filter(pa.array([ids is None for ids in found], pa.bool_()))
+        if len(new):
+            if len(self.known) + len(new) > CACHED_WORDS:
+                self.forget()
+                new = words
+            self.learn(new)
+            found = [self.known[word] for word in words.to_pylist()]
+        return found
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null one has none."""
@@ -99,14 +96,15 @@ class WordIds:
         texts = pc.replace_substring_regex(texts, _STOP, r"\1 \2\3")
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
-        places = self.places(coded.dictionary)[coded.indices.to_numpy()]
+        known, places = self.ids_of(coded.dictionary), coded.indices.to_numpy()
         ends = pc.list_value_length(split).to_numpy().cumsum(dtype=np.int64)
-        del texts, split, coded
+        ids = np.frombuffer(b"".join(known), np.uint32)
+        limits = np.append(0, np.cumsum([len(x) // 4 for x in known], dtype=np.int64))
         for low, high in zip([0, *ends[:-1]], ends):
-            first = self.first[places[low:high]]
-            sizes = self.first[places[low:high] + 1] - first
+            first = limits[places[low:high]]
+            sizes = limits[places[low:high] + 1] - first
             before = sizes.cumsum() - sizes
-            yield self.ids[np.repeat(first - before, sizes) + np.arange(sizes.sum())]
+            yield ids[np.repeat(first - before, sizes) + np.arange(sizes.sum())]
 
 
 _WORD_IDS: dict[str, WordIds] = {}
@@ -117,8 +115,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
     """Every document cut into pieces of at most ``length`` tokens (columns of ``PIECES``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WORD_IDS.get(tokenizer) or _WORD_IDS.setdefault(tokenizer, WordIds(tokenizer))
-        # Few texts at a time, since their words take several times their room.
-        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, len(whole), TEXTS)):
+        # Little text at a time, since its words take several times its room.
+        for batch in (part for whole in batches for part in text_parts(whole, 1, SPLIT_BYTES)):
             out = []
             for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -8,9 +8,11 @@ admits; A-Z are lower-cased first.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -89,6 +91,19 @@ def chain(*parts: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_parts(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of at most ``size`` bytes of text in ``column``; a longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    low = total = 0
+    for at, n in enumerate(sizes):
+        if at > low and total + n > size:
+            yield batch.slice(low, at - low)
+            low, total = at, 0
+        total += n
+    if sizes:
+        yield batch.slice(low)
+
+
 def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes | None]:
     """The UTF-8 bytes of each value of a string column."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()

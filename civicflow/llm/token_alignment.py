@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.byte_pairs import SPLIT
+from civicflow.llm.text_hash import text_parts
 from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
-TOGETHER = 4 << 20      # bytes of text aligned together
+TOGETHER = 1 << 20      # bytes of text aligned together
 SHARED_PAIRS = 1 << 20  # pairs of ids shared with all workers, 16 bytes each
 
 ALIGNED = ("id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -187,19 +188,6 @@ def _group_digests(a_ids, b_ids, a_last, b_last, n_groups, counts) -> list[str]:
     return [sha256(data[low:high]).hexdigest() if high > low else "" for low, high in zip(ends, ends[1:])]
 
 
-def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of at most ``TOGETHER`` bytes; a longer text stands alone."""
-    sizes = np.diff(_offsets(pa.concat_arrays([texts.cast(pa.string())])))
-    low = total = 0
-    for at, size in enumerate(sizes.tolist()):
-        if at > low and total + size > TOGETHER:
-            yield low, at
-            low, total = at, 0
-        total += size
-    if len(sizes):
-        yield low, len(sizes)
-
-
 def aligned_texts(docs: DataFrame, first: str, second: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align every text's tokens by the tokenizer files ``first`` and ``second`` (columns of ``ALIGNED``)."""
     schema = pa.schema([("id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
@@ -209,8 +197,7 @@ def aligned_texts(docs: DataFrame, first: str, second: str, id_col: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = load(first), load(second)
         for batch in batches:
-            for low, high in _parts(batch.column(1)):
-                part = batch.slice(low, high - low)
+            for part in text_parts(batch, 1, TOGETHER):
                 found = align(part.column(1).to_pylist(), *kinds)
                 yield from pa.table([part.column(0), *found.columns], schema=schema).combine_chunks().to_batches()
 
