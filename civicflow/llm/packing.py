@@ -53,13 +53,13 @@ class WordIds:
     """
 
     def __init__(self, path: str):
+        # Spark runs a worker for each core; threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.mark, = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, bytes] = {}  # 32-bit ids of each word
+        self.known: dict[str, bytes] = {}    # 32-bit ids of each word
+        self.earlier: dict[str, bytes] = {}  # words known before; those met again move over
 
     def learn(self, words: pa.Array) -> None:
         plain, marked = pc.match_substring_regex(words, "^[a-z]+$"), pc.match_substring(words, _MARK)
@@ -79,15 +79,14 @@ class WordIds:
 
     def ids_of(self, words: pa.Array) -> list[bytes]:
         """The ids of distinct ``words``."""
-        found = [self.known.get(word) for word in words.to_pylist()]
-        new = words.filter(pa.array([ids is None for ids in found], pa.bool_()))
-        if len(new):
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.forget()
-                new = words
-            self.learn(new)
-            found = [self.known[word] for word in words.to_pylist()]
-        return found
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.earlier = {}, self.known
+        texts = words.to_pylist()
+        for word in texts:
+            if word not in self.known and word in self.earlier:
+                self.known[word] = self.earlier[word]
+        self.learn(words.filter(pa.array([word not in self.known for word in texts], pa.bool_())))
+        return [self.known[word] for word in texts]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null one has none."""
