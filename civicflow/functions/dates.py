@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_TIMESTAMP = "^([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z?$"
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+US_DATE = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\z"
+ISO_TIMESTAMP = "^([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z?\\z"
 
 
 def _col(c) -> Column:

@@ -73,10 +73,16 @@ def staged_eviction_rows(landing: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- requests
 
 def request_fields(landing: DataFrame) -> DataFrame:
-    """Raw text of the service-request fields of each landed JSON record."""
+    """Raw text of the service-request fields of each landed JSON record.
+
+    A district may be negative as a JSON number only; such a text is no district.
+    """
     fields = extract_text_fields("data", REQUEST_FIELDS).alias("f")
-    return landing.select(*LANDING_POSITION, fields).select(
-        *LANDING_POSITION, *[F.col(f"f.{n}").alias(n) for n in REQUEST_FIELDS])
+    signed_text = F.col("f.district").startswith("-") & (
+        F.schema_of_variant(F.try_variant_get(F.try_parse_json("data"), "$.district", "variant")) == "STRING")
+    district = F.when(~F.coalesce(signed_text, F.lit(False)), F.col("f.district"))
+    return landing.select(*LANDING_POSITION, "data", fields).select(
+        *LANDING_POSITION, *[(district if n == "district" else F.col(f"f.{n}")).alias(n) for n in REQUEST_FIELDS])
 
 
 def type_request_fields(raw: DataFrame) -> DataFrame:

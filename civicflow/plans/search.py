@@ -14,6 +14,7 @@ from civicflow.operators.loads import absent_from, assign_dense_ids, current_max
 from civicflow.plans import requests as R
 from civicflow.plans.schemas import SEARCH_DOCS
 from civicflow.plans.evictions import empty
+from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
 CANDIDATES = 200
@@ -72,21 +73,33 @@ def ivf_centroid_training(spark: SparkSession, base_dir: str, n_lists: int = I.N
     return I.centroid_table(spark, centers, members)
 
 
-def ivf_topk(spark: SparkSession, base_dir: str, probes: int = I.N_PROBES,
-             n_lists: int = I.N_LISTS, lists_path: str | None = None) -> DataFrame:
-    """Approximate 200 nearest texts per request, searching the nearest ``probes`` lists.
+def ivf_stored_lists_search(spark: SparkSession, base_dir: str, path: str | None = None,
+                            probes: int | None = None) -> DataFrame:
+    """Approximate 200 nearest texts per request, answered from a stored index.
 
-    Trains the centroids, stores the inverted lists partitioned by list id
-    (under ``lists_path``, or a fresh folder in the checkpoint area), then
-    answers every request reading only the lists it probes.
+    The index is built under ``path`` (or a fresh folder in the checkpoint area); later batches
+    of requests reuse it through ``operators.ivf.search_index``.
     """
-    from civicflow.session import scratch_path
-    docs = corpus(spark, base_dir)
-    centers, _ = I.train_centroids(spark, docs, n_lists)
-    lists_path = lists_path or scratch_path(spark, "ivf-lists")
-    I.write_inverted_lists(spark, docs, centers, lists_path)
-    return I.search_inverted_lists(spark, lists_path, search_requests(spark, base_dir), centers, probes,
-                                   CANDIDATES)
+    path = path or scratch_path(spark, "vector-index")
+    requests = search_requests(spark, base_dir)
+    I.write_index(spark, corpus(spark, base_dir), path, requests, CANDIDATES)
+    return I.search_index(spark, path, requests, CANDIDATES, probes)
+
+
+def ivf_topk(spark: SparkSession, base_dir: str, probes: int | None = None) -> DataFrame:
+    """Approximate 200 nearest texts per request, from an index built for this batch alone."""
+    return ivf_stored_lists_search(spark, base_dir, probes=probes)
+
+
+def text_index_search(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Best 200 matches per request by cover density and by BM25, answered from a stored index.
+
+    The index is written under ``path`` (or a fresh folder in the checkpoint area); later batches
+    of requests reuse it through ``operators.search.index_rankings``.
+    """
+    path = path or scratch_path(spark, "text-index")
+    S.write_text_index(corpus(spark, base_dir), path)
+    return S.index_rankings(spark, path, search_requests(spark, base_dir), CANDIDATES)
 
 
 def request_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from civicflow.functions.dates import parse_date_or_timestamp
 from civicflow.operators.accountability import roll_call_entries
 from civicflow.operators.clean import request_fields, type_request_fields
 from civicflow.operators.dedup import connected_components
@@ -20,9 +21,15 @@ def test_number_followed_by_a_line_break_is_not_a_number(spark):
 
 
 def test_negative_json_district_is_kept(spark):
-    rows = [("f", i, json.dumps({"district": d}), NOW) for i, d in enumerate([-3, 7, "7\n", None])]
+    rows = [("f", i, json.dumps({"district": d}), NOW) for i, d in enumerate([-3, 7, "7\n", None, "-3", "8"])]
     typed = type_request_fields(request_fields(spark.createDataFrame(rows, LANDED)))
-    assert [r["district"] for r in typed.orderBy("row_number").collect()] == [-3, 7, None, None]
+    assert [r["district"] for r in typed.orderBy("row_number").collect()] == [-3, 7, None, None, None, 8]
+
+
+def test_date_followed_by_a_line_break_is_no_date(spark):
+    texts = ["2024-01-05T08:00:00Z", "2024-01-05T08:00:00Z\n", "2024-01-05\n", "1/5/2024\n", "1/5/2024"]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select(parse_date_or_timestamp("v")).collect()
+    assert [r[0] is not None for r in rows] == [True, False, False, False, True]
 
 
 def test_vote_padded_with_a_tab_counts(spark):

@@ -107,16 +107,37 @@ def test_ivf_full_probe_equals_exact_and_fixed_point(spark):
     assert approx == exact
 
 
-def test_stored_lists_equal_direct_search_and_prune(spark, tmp_path):
+def test_vector_index_equals_direct_search_and_prunes(spark, tmp_path):
     docs, queries = _random_corpus(spark)
-    centers, _ = I.train_centroids(spark, docs, n_lists=6)
-    path = str(tmp_path / "lists")
-    I.write_inverted_lists(spark, docs, centers, path)
-    stored = I.search_inverted_lists(spark, path, queries, centers, probes=2, k=20)
-    direct = I.ivf_topk(spark, docs, queries, centers, probes=2, k=20)
-    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in direct.collect()}
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression" in plan.lower()
+    path = str(tmp_path / "index")
+    probes = I.write_index(spark, docs, path, queries, k=20, n_lists=6)
+    centers = np.array([r.centroid for r in spark.read.parquet(f"{path}/centroids").orderBy("list_id").collect()])
+    assert spark.read.parquet(f"{path}/lists").count() == S.usable_vectors(docs, "emb_id").count()
+    exact = {tuple(r) for r in S.cosine_topk(spark, docs, queries, 20).collect()}
+    assert {tuple(r) for r in I.search_index(spark, path, queries, 20, probes=6).collect()} == exact
+    for n in (1, 2, probes):
+        direct = {tuple(r) for r in I.ivf_topk(spark, docs, queries, centers, probes=n, k=20).collect()}
+        assert {tuple(r) for r in I.search_index(spark, path, queries, 20, probes=n).collect()} == direct
+    one = queries.where("query_id = 0")
+    plan = I.search_index(spark, path, one, 20, probes=1)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*list_id#\d+", plan)
+
+
+def test_calibrated_search_reaches_the_wanted_recall(spark, sf001):
+    from civicflow.plans import search as SP
+    near = lambda rows: {(r.query_id, r.emb_id): r.cos for r in rows.collect()}
+    exact, found = near(SP.cosine_topk(spark, sf001)), near(SP.ivf_stored_lists_search(spark, sf001))
+    shares = {}
+    for query, doc in exact:
+        shares.setdefault(query, []).append((query, doc) in found)
+    assert np.mean([np.mean(s) for s in shares.values()]) >= 0.9
+    assert all(found[pair] == exact[pair] for pair in found.keys() & exact.keys())
+
+
+def test_equal_vectors_are_cut_by_id(spark):
+    docs = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(500)], "emb_id long, embedding array<float>")
+    queries = spark.createDataFrame([(1, [2.0, 0.0])], "query_id long, embedding array<float>")
+    assert [(r.emb_id, r.rank) for r in S.cosine_topk(spark, docs, queries, 3).orderBy("rank").collect()] == [(0, 1), (1, 2), (2, 3)]
 
 
 def test_near_duplicates_window_and_threshold(spark):
@@ -201,18 +222,15 @@ def test_approximate_distinct_addresses_within_bound(spark, sf001):
     assert all(abs(approx[k] - exact[k]) <= max(2, 0.05 * exact[k]) for k in exact)
 
 
-def test_stored_text_index_equals_on_the_fly_search(spark, sf001, tmp_path):
+def test_text_index_equals_on_the_fly_search(spark, sf001, tmp_path):
     from civicflow.plans import search as SP
-    docs, queries = SP.corpus(spark, sf001), SP.search_requests(spark, sf001)
     path = str(tmp_path / "text-index")
-    S.write_text_index(docs, path)
-    hits = S.index_hits(spark, path, queries)
-    n_docs, avgdl = S.index_stats(spark, path)
-    assert {tuple(r) for r in S.cover_density_from_hits(hits, queries).collect()} == \
-        {tuple(r) for r in S.cover_density_topk(docs, queries).collect()}
-    assert {tuple(r) for r in S.bm25_from_hits(hits, queries, n_docs, avgdl).collect()} == \
-        {tuple(r) for r in S.bm25_topk(docs, queries).collect()}
-    plan = hits._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(r) for r in SP.text_index_search(spark, sf001, path).collect()}
+    assert found == {("cover_density", *r) for r in SP.cover_density_topk(spark, sf001).collect()} | \
+        {("bm25", *r) for r in SP.bm25_topk(spark, sf001).collect()}
+    queries = SP.search_requests(spark, sf001)
+    assert {tuple(r) for r in S.index_rankings(spark, path, queries).collect()} == found
+    plan = S.index_hits(spark, path, queries)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(", plan)
 
 
