@@ -92,14 +92,17 @@ def roll_call_entries(roll_calls: DataFrame, supervisors: DataFrame) -> DataFram
                           "date_text", problem.alias("problem"))
 
 
-def normalize_votes(roll_calls: DataFrame, supervisors: DataFrame) -> DataFrame:
-    """One vote per (file_no, supervisor_id, vote_date), from the latest landed record."""
+def normalize_votes(roll_calls: DataFrame, supervisors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One vote per (file_no, supervisor_id, vote_date), from the latest landed record.
+
+    ``carry`` names columns of that record's landing position to keep.
+    """
     good = roll_call_entries(roll_calls, supervisors).where(F.col("problem").isNull())
-    latest = F.max_by(F.struct("vote", "source_hash"),
+    latest = F.max_by(F.struct("vote", "source_hash", *carry),
                       F.struct("ingested_at", "source_file", "row_number", "vote"))
     return (good.groupBy("file_no", "supervisor_id", "vote_date").agg(latest.alias("w"))
                 .select("file_no", "supervisor_id", "vote_date", F.col("w.vote").alias("vote"),
-                        F.col("w.source_hash").alias("source_hash")))
+                        F.col("w.source_hash").alias("source_hash"), *[F.col(f"w.{c}").alias(c) for c in carry]))
 
 
 def unrecognized_roll_calls(roll_calls: DataFrame, supervisors: DataFrame) -> DataFrame:

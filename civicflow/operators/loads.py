@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,31 +11,38 @@ from civicflow.operators.common import scalar
 from civicflow.session import checkpoint_root
 
 
-def one_row_per_key(df: DataFrame, key: str, order: list[str] | None = None) -> DataFrame:
-    """Keep one row per ``key``.
+def key_columns(key: str | Sequence[str]) -> list[str]:
+    """The columns of a business key given as one name or several."""
+    return [key] if isinstance(key, str) else list(key)
+
+
+def one_row_per_key(df: DataFrame, key: str | Sequence[str], order: list[str] | None = None) -> DataFrame:
+    """Keep one row per ``key`` (a column or several).
 
     With ``order`` the row with the least ordering tuple wins (deterministic);
     without it the rows of a key must be equal in every other column.  Both
     are plain aggregations, so they combine map-side before the shuffle and a
     hot key never lands whole in one task.
     """
-    others = [c for c in df.columns if c != key]
+    keys = key_columns(key)
+    others = [c for c in df.columns if c not in keys]
     if order:
         winner = F.min_by(F.struct(*others), F.struct(*order)).alias("_w")
-        return df.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in others])
-    return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(df.columns)
+        return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(df.columns)
 
 
-def absent_from(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+def absent_from(batch: DataFrame, target: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose ``key`` the target does not hold (reads only the key column).
 
     Target keys are unique by construction, so no de-duplication runs on the
     (large) target side before the anti join.
     """
-    return batch.join(target.select(key), on=key, how="left_anti")
+    keys = key_columns(key)
+    return batch.join(target.select(*keys), on=keys, how="left_anti")
 
 
-def dedup_insert(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+def dedup_insert(batch: DataFrame, target: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows to insert: one per key of the batch, none whose key the target holds."""
     return absent_from(one_row_per_key(batch, key), target, key)
 
@@ -43,7 +52,7 @@ def current_max(target: DataFrame, id_col: str) -> int:
     return int(scalar(target.agg(F.max(id_col).alias("m")), "m", 0))
 
 
-def assign_dense_ids(spark: SparkSession, keys: DataFrame, key: str, id_col: str,
+def assign_dense_ids(spark: SparkSession, keys: DataFrame, key: str | Sequence[str], id_col: str,
                      start_after: int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start_after`` + 1-based rank of ``key`` in code-point order.
 
@@ -55,8 +64,8 @@ def assign_dense_ids(spark: SparkSession, keys: DataFrame, key: str, id_col: str
     """
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.repartitionByRange(n, F.col(key).asc())
-                  .sortWithinPartitions(key)
+    ranged = (keys.repartitionByRange(n, *[F.col(c).asc() for c in key_columns(key)])
+                  .sortWithinPartitions(*key_columns(key))
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_mid", F.monotonically_increasing_id())
                   .checkpoint(eager=True))

@@ -1,7 +1,7 @@
 """The dataset registry: one entry per flat-file dataset drives its whole load.
 
 An entry names the raw folder, the landing, staging and core tables, the
-business key, the date fields, the typed field rules, the surrogate-id
+business key (one column or several), the date fields, the typed field rules, the surrogate-id
 column, the never-filled foreign-key columns of the fact and the reference
 check applied before core inserts.  Staging and core loads are generic over
 entries, so another dataset (crime reports, permits) needs an entry only.
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from civicflow.operators.clean import EVICTION_RULES, require_key
 from civicflow.operators.loads import (
-    absent_from, assign_dense_ids, current_max, dedup_insert, one_row_per_key, stamp_lineage,
+    absent_from, assign_dense_ids, current_max, dedup_insert, key_columns, one_row_per_key, stamp_lineage,
 )
 from civicflow.operators.quality import flag_known
 from civicflow.operators.records import FieldRule, extract_fields, fingerprint, type_fields
@@ -30,7 +30,7 @@ class DatasetSpec:
     landing_table: str
     staging_table: str
     core_table: str
-    business_key: str
+    business_key: str | tuple[str, ...]
     date_fields: tuple[str, ...]
     fields: tuple[FieldRule, ...]
     id_column: str
@@ -38,6 +38,15 @@ class DatasetSpec:
     reference: tuple[str, str] | None = None
     raw_dir: str | None = None
 
+    def __post_init__(self):
+        """The fields named in ``date_fields`` are dates, whatever their rules say."""
+        rules = tuple(dataclasses.replace(r, kind="date") if r.name in self.date_fields else r for r in self.fields)
+        object.__setattr__(self, "fields", rules)
+
+    @property
+    def key(self) -> list[str]:
+        return key_columns(self.business_key)
+
     @property
     def field_names(self) -> tuple[str, ...]:
         return tuple(r.name for r in self.fields)
@@ -52,8 +61,8 @@ class DatasetSpec:
         staged = {f.name: f for f in self.staging_schema().fields}
         extras = [T.StructField(n, T.StringType() if t == "string" else T.LongType())
                   for n, t in self.fact_extras]
-        return T.StructType([T.StructField(self.id_column, T.LongType()), staged[self.business_key]]
-                            + [staged[n] for n in self.field_names if n != self.business_key]
+        return T.StructType([T.StructField(self.id_column, T.LongType())] + [staged[n] for n in self.key]
+                            + [staged[n] for n in self.field_names if n not in self.key]
                             + extras + [T.StructField("source", T.StringType()),
                                         T.StructField("ingested_at", T.TimestampType())])
 
@@ -76,7 +85,7 @@ def typed_records(spec: DatasetSpec, landing: DataFrame, keep_blank_flags: bool
 
 def staged_records(spec: DatasetSpec, landing: DataFrame) -> DataFrame:
     """Keyed, castable typed rows with their fingerprint (repeats kept)."""
-    typed = require_key(typed_records(spec, landing), spec.business_key).filter("cast_ok")
+    typed = require_key(typed_records(spec, landing), *spec.key).filter("cast_ok")
     return typed.withColumn("row_hash", fingerprint(spec.fields))
 
 
@@ -89,7 +98,7 @@ def stage(spec: DatasetSpec, landing: DataFrame, existing: DataFrame, run_ts) ->
 
 def core_candidates(spec: DatasetSpec, staging: DataFrame, dims: DataFrame | None) -> DataFrame:
     """Keyed staging versions passing the reference check (NULL passes)."""
-    keyed = staging.where(F.col(spec.business_key).isNotNull())
+    keyed = require_key(staging, *spec.key)
     if spec.reference is None or dims is None:
         return keyed
     column, dim_column = spec.reference
@@ -99,9 +108,8 @@ def core_candidates(spec: DatasetSpec, staging: DataFrame, dims: DataFrame | Non
 
 def refused_keys(spec: DatasetSpec, staging: DataFrame, dims: DataFrame | None) -> DataFrame:
     """Business keys none of whose versions passes the reference check."""
-    key = spec.business_key
-    keys = staging.where(F.col(key).isNotNull()).select(key).distinct()
-    return keys.join(core_candidates(spec, staging, dims).select(key), key, "left_anti")
+    keys = require_key(staging, *spec.key).select(*spec.key).distinct()
+    return absent_from(keys, core_candidates(spec, staging, dims), spec.key)
 
 
 def new_versions(spec: DatasetSpec, staging: DataFrame, core: DataFrame, dims: DataFrame | None) -> DataFrame:
@@ -110,7 +118,7 @@ def new_versions(spec: DatasetSpec, staging: DataFrame, core: DataFrame, dims: D
     The version loaded is the earliest staged one (then the lowest
     fingerprint); known keys are never touched again.
     """
-    key = spec.business_key
+    key = spec.key
     versions = one_row_per_key(
         core_candidates(spec, staging, dims).select(*spec.field_names, "ingested_at", "row_hash"),
         key, order=["ingested_at", "row_hash"])
@@ -120,7 +128,7 @@ def new_versions(spec: DatasetSpec, staging: DataFrame, core: DataFrame, dims: D
 def core_rows(spark: SparkSession, spec: DatasetSpec, staging: DataFrame, core: DataFrame,
               dims: DataFrame | None, run_ts) -> DataFrame:
     """Fact rows to append: :func:`new_versions` with dense new ids after the current maximum."""
-    key = spec.business_key
+    key = spec.key
     new = new_versions(spec, staging, core, dims)
     with_ids = assign_dense_ids(spark, new, key, spec.id_column, start_after=current_max(core, spec.id_column))
     for name, kind in spec.fact_extras:
@@ -130,7 +138,7 @@ def core_rows(spark: SparkSession, spec: DatasetSpec, staging: DataFrame, core:
 
 def quarantine(spec: DatasetSpec, landing: DataFrame, run_ts) -> DataFrame:
     """Keyed rows whose typed fields cannot be cast, with a ``bad_<field>`` code per failure."""
-    typed = require_key(typed_records(spec, landing, keep_blank_flags=True), spec.business_key)
+    typed = require_key(typed_records(spec, landing, keep_blank_flags=True), *spec.key)
     typed_rules = [r for r in spec.fields if r.kind != "text"]
     codes = F.array_compact(F.array(*[
         F.when(F.col(r.name).isNull() & ~F.col(f"{r.name}_blank"), F.lit(f"bad_{r.name}"))
