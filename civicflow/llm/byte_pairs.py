@@ -33,6 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 KNOWN_PIECES = 1 << 18  # encoded pieces remembered by one worker
 KNOWN_LENGTH = 256      # a part of a text with longer ones is encoded without that memory
+KNOWN_NEIGHBOURS = 1 << 19
 STRETCH = 1 << 18       # characters split at a time
 NEVER = 1 << 62
 
@@ -55,14 +56,12 @@ class BytePairs:
         self.automaton.make_automaton()
         self.sizes = [len(token) for token in self.tokens]
         self.vocabulary = pa.array(self.tokens, pa.binary())
-        self.shorter, self.halves = cache(self._shorter), cache(self._halves)
+        # The longest other token that each token begins with.
+        self.shorter = [next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
+                        for token in self.tokens]
+        self.halves = cache(self._halves)
         self.encode_known = lru_cache(KNOWN_PIECES)(self.encode_piece)
-        self.adjacent = lru_cache(1 << 18)(self._adjacent)
-
-    def _shorter(self, token: int) -> int | None:
-        """The longest other token that ``token`` begins with."""
-        data = self.tokens[token]
-        return next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), None)
+        self.neighbours: dict[int, bool] = {}  # whether two tokens, first * vocabulary + second, can stand together
 
     def _halves(self, data: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes the token ``data``."""
@@ -72,7 +71,7 @@ class BytePairs:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts[0], parts[1]
 
-    def _adjacent(self, left: int, right: int) -> bool:
+    def adjacent(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.
 
         Goes back through the merges on both sides of the border, latest first.  The parts that
@@ -99,31 +98,39 @@ class BytePairs:
         data = piece.encode()
         if data in self.ranks:
             return array("i", (self.ranks[data],)).tobytes()
-        sizes, adjacent, shorter = self.sizes, self.adjacent, self.shorter
+        sizes, shorter, neighbours, many = self.sizes, self.shorter, self.neighbours, len(self.tokens)
+        if len(neighbours) > KNOWN_NEIGHBOURS:
+            neighbours.clear()
         size = len(data)
         longest = [0] * size
         for last, token in self.automaton.iter(data.decode("latin-1")):
             longest[last + 1 - sizes[token]] = token  # longer matches end later
         failed = set()  # ends of beginnings that can't be continued
-        out = array("i")
-        at, token, before = 0, longest[0], None
+        out: list[int] = []
+        at, token = 0, longest[0]
         while at < size:
             while token is not None:
                 end = at + sizes[token]
-                if (before is None or adjacent(before, token)) and end not in failed:
-                    break
-                token = shorter(token)
+                if end not in failed:
+                    if not out:
+                        break
+                    pair = out[-1] * many + token
+                    fits = neighbours.get(pair)
+                    if fits is None:
+                        fits = neighbours[pair] = self.adjacent(out[-1], token)
+                    if fits:
+                        break
+                token = shorter[token]
             if token is None:
                 failed.add(at)
                 last = out.pop()
-                before = out[-1] if out else None
                 at -= sizes[last]
-                token = shorter(last)
+                token = shorter[last]
             else:
                 out.append(token)
-                at, before = end, token
+                at = end
                 token = longest[at] if at < size else None
-        return out.tobytes()
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
