@@ -171,6 +171,17 @@ def platform_contradictions(votes: DataFrame, files: DataFrame, positions: DataF
                            "source_hash")
 
 
+def verify_receipts(receipts: DataFrame, archive: DataFrame, text_col: str = "record") -> DataFrame:
+    """Receipts with the number of archived source texts whose SHA-256 they name; without one they stay unverified.
+
+    The archive is reduced to one row per hash before the join, so a text archived very often meets no receipt twice.
+    """
+    held = archive.groupBy(F.sha2(text_col, 256).alias("source_hash")).agg(F.count(F.lit(1)).alias("copies"))
+    found = receipts.select("supervisor_id", "subject", "file_no", "vote_date", "source_hash").join(held, "source_hash", "left")
+    return found.select("supervisor_id", "subject", "file_no", "vote_date", "source_hash",
+                        F.coalesce("copies", F.lit(0)).alias("copies"), F.col("copies").isNotNull().alias("verified"))
+
+
 def evidence_trail(receipts: DataFrame, min_sources: int = 2) -> DataFrame:
     """(supervisor, subject) pairs backed by at least ``min_sources`` distinct source hashes."""
     g = receipts.groupBy("supervisor_id", "subject").agg(

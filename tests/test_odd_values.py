@@ -1,12 +1,13 @@
 """Values that look right to a careless pattern: line breaks after numbers, signs, tabs."""
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import functions as F
 
 from civicflow.functions.dates import parse_date_or_timestamp
-from civicflow.operators.accountability import roll_call_entries
+from civicflow.operators.accountability import roll_call_entries, verify_receipts
 from civicflow.operators.clean import request_fields, type_request_fields
 from civicflow.operators.dedup import connected_components
 from civicflow.operators.records import INTEGER_TEXT
@@ -43,3 +44,13 @@ def test_vote_padded_with_a_tab_counts(spark):
 def test_long_chain_is_one_component(spark):
     edges = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert {r["component"] for r in connected_components(spark, edges).collect()} == {0}
+
+
+def test_receipts_are_verified_by_every_byte(spark):
+    texts = ['{"a": 1}', '{"a": 1}', '{"a":1}', '{"b": 2} ']
+    archive = spark.createDataFrame([(t,) for t in texts], "record string")
+    hashed = [hashlib.sha256(t.encode()).hexdigest() for t in ('{"a": 1}', '{"b": 2}')]
+    receipts = spark.createDataFrame([("s", "housing", str(i), dt.date(2024, 1, 1), h) for i, h in enumerate(hashed)],
+                                     "supervisor_id string, subject string, file_no string, vote_date date, source_hash string")
+    found = verify_receipts(receipts, archive).orderBy("file_no").collect()
+    assert [(r["copies"], r["verified"]) for r in found] == [(2, True), (0, False)]
