@@ -22,7 +22,7 @@ never names a group unless all its members have none; an empty table gives no ro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.text_hash import NOT_SPACE, as_bytes, chain, mix, text_words
-from civicflow.operators.dedup import connected_components
 from civicflow.session import scratch_path
 from civicflow.sources.tables import read_table
 
-COORDINATES = 128  # of a signature, 32 bits each
+COORDINATES = 128  # of a signature; their lowest bytes are kept
 TREES = 7
 DEPTH = 3          # branchings below the root's
 BRANCHES = 2
@@ -66,31 +65,34 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_hash``, ``n_shingles``, ``class`` (hash of the set), ``signs`` and ``signature``."""
-    schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
-                        ("class", pa.int64()), ("signs", pa.int64()), ("signature", pa.binary())])
+    """``id``, ``text_hash``, ``n_shingles``, ``class`` (hash of the set), ``signs``, ``roots`` and ``signature``.
+
+    ``roots`` are the whole values of the trees' first coordinates, of which single bytes would
+    agree too often by chance.
+    """
+    schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
+                        ("signs", pa.int64()), ("roots", pa.list_(pa.int64())), ("signature", pa.binary())])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, signs, signatures = [], [], [], []
+            sizes, classes, signs, roots, signatures = [], [], [], [], []
             for data in as_bytes(batch.column(2)):
                 shingles = shingle_set(data, words)
                 sizes.append(len(shingles))
                 classes.append(int(mix(mix(shingles).sum(keepdims=True)).view(np.int64)[0]))
                 least = signature(shingles)
                 signs.append(int(np.packbits(least[:SIGNS] & 1).view(np.uint32)[0]))
-                signatures.append(least.tobytes() if len(shingles) else None)
+                roots.append(least[:TREES].tolist())
+                signatures.append(least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(signs, pa.int64()), pa.array(signatures, pa.binary())], schema=schema)
+                 pa.array(signs, pa.int64()), pa.array(roots, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                schema=schema)
 
     return docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                        docs[text_col].alias("text")) \
-        .mapInArrow(sketch, "id long, text_hash long, n_shingles long, class long, signs long, signature binary")
-
-
-def _value(coordinate) -> F.Column:
-    return F.substring("signature", coordinate * 4 + 1, F.lit(4))
+        .mapInArrow(sketch, "id long, text_hash long, n_shingles long, class long, signs long, roots array<long>, "
+                            "signature binary")
 
 
 def _mean_similarity() -> F.Column:
@@ -109,8 +111,8 @@ def tree_nodes(classes: DataFrame, similarity: float) -> DataFrame:
     Signatures are only read where a path is chosen; what is shuffled by node is two numbers.
     """
     spark = classes.sparkSession
-    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))) \
-        .select("class", "signs", F.xxhash64("tree", _value(F.col("tree") * (COORDINATES // TREES))).alias("node"))
+    rows = classes.select("class", "signs", F.posexplode("roots").alias("tree", "value")) \
+        .select("class", "signs", F.xxhash64("tree", "value").alias("node"))
     out = None
     for depth in range(DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
@@ -131,7 +133,8 @@ def tree_nodes(classes: DataFrame, similarity: float) -> DataFrame:
         coordinate = F.pmod(F.xxhash64("node", "branch"), F.lit(COORDINATES)).cast("int")
         rows = large.join(classes.select("class", "signature"), "class") \
             .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))) \
-            .select("class", "signs", F.xxhash64("node", "branch", _value(coordinate)).alias("node"))
+            .select("class", "signs", F.xxhash64("node", "branch", F.substring("signature", coordinate + 1, F.lit(1)))
+                    .alias("node"))
 
 
 def _chunked(nodes: DataFrame) -> DataFrame:
@@ -145,12 +148,17 @@ def _chunked(nodes: DataFrame) -> DataFrame:
         .unionByName(large.select("node", F.explode(parts).alias("part"), "class"))
 
 
+def _row_key() -> F.Column:
+    """Names a text with its id; never null."""
+    return F.xxhash64("text_hash", "id")
+
+
 def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``texts`` without most rows whose ``text_hash`` isn't wanted, so that few texts are shuffled.
+    """``texts`` without most rows whose ``key`` isn't wanted, so that few texts are shuffled.
 
     The bit map has a fixed size; the fuller it is, the more unwanted texts pass.
     """
-    slot = F.pmod("text_hash", F.lit(MAP_ROWS * 32768))
+    slot = F.pmod("key", F.lit(MAP_ROWS * 32768))
     bits = wanted.select(F.shiftright(slot, 15).alias("row"), (slot % 32768).alias("bit")) \
         .groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
     byte = F.substring("bits", (F.shiftright(slot % 32768, 3) + 1).cast("int"), F.lit(1))
@@ -159,83 +167,93 @@ def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         .select(*texts.columns)
 
 
-class Groups:
-    """Disjoint sets over positions."""
-
-    def __init__(self, n: int):
-        self.up = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = self.up[self.up[i]]
-            i = self.up[i]
-        return i
-
-    def join(self, i: int, j: int) -> bool:
-        i, j = self.root(i), self.root(j)
-        self.up[max(i, j)] = min(i, j)
-        return i != j
-
-
-def _alike(signatures: np.ndarray, i: int, similarity: float) -> np.ndarray:
-    """Earlier positions whose signature estimates a similarity not clearly below the threshold."""
-    same = (signatures[:i] == signatures[i]).sum(axis=1)
-    return np.flatnonzero(same >= (similarity - SLACK) * COORDINATES)
+def spanning_forest(size: int, near: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int, int]]:
+    """``root``, ``from``, ``to`` of links that connect whatever is connected; ``near`` tells what a position is linked to."""
+    rest = np.ones(size, dtype=bool)
+    for root in range(size):
+        if not rest[root]:
+            continue
+        rest[root] = False
+        reached = [root]
+        while reached and rest.any():
+            at = reached.pop()
+            found = np.flatnonzero(near(at) & rest)
+            rest[found] = False
+            for to in found.tolist():
+                reached.append(to)
+                yield root, at, to
 
 
 def _look_alikes(parts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """``group``, ``class``: the classes of each part that their signatures connect; equal groups once."""
+    least = (similarity - SLACK) * COORDINATES
+
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("class")
         names = table["class"].to_numpy()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
-        groups = Groups(len(names))
-        for i in range(1, len(names)):
-            for j in _alike(signatures, i, similarity):
-                groups.join(i, int(j))
-        roots = np.array([groups.root(i) for i in range(len(names))])
-        out = []
-        for root in np.flatnonzero(np.bincount(roots) > 1):
-            members = names[roots == root]
-            group = int(mix(mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0])
-            out += [(group, int(m)) for m in members]
-        return pa.table({"group": pa.array([g for g, _ in out], pa.int64()),
-                         "class": pa.array([m for _, m in out], pa.int64())})
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        members: dict[int, list[int]] = {}
+        for root, _, to in spanning_forest(len(names), lambda i: np.count_nonzero(signatures == signatures[i], axis=1) >= least):
+            members.setdefault(root, [root]).append(to)
+        groups, out = [], []
+        for positions in members.values():
+            found = names[positions]
+            groups.append(np.repeat(mix(mix(found.view(np.uint64)).sum(keepdims=True)).view(np.int64), len(found)))
+            out.append(found)
+        none = [np.empty(0, np.int64)]
+        return pa.table({"group": np.concatenate(groups or none), "class": np.concatenate(out or none)})
 
     return parts.join(classes.select("class", "signature"), "class").groupBy("node", "part") \
         .applyInArrow(compare, "group long, class long").distinct()
 
 
-def _confirm(groups: DataFrame, sets: DataFrame, similarity: float, keys: list[str]) -> DataFrame:
+def overlaps(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function that tells how many elements the set at a position shares with each of the non-empty ``sets``."""
+    starts = np.cumsum([0] + [len(x) for x in sets])
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+
+    def shared(i: int) -> np.ndarray:
+        held = np.zeros(len(distinct), dtype=np.int8)
+        held[codes[starts[i]:starts[i + 1]]] = 1
+        return np.add.reduceat(held[codes], starts[:-1], dtype=np.int64)
+
+    return shared
+
+
+def _confirm(groups: DataFrame, texts: DataFrame, words: int, similarity: float, keys: list[str]) -> DataFrame:
     """``src``, ``dst``: links between full shingle sets that connect whatever in a group is linked.
 
-    Where ``groups`` has a ``known`` component, classes that share one need no link.
+    Where ``groups`` has a ``known`` component, links are between components, and only classes outside
+    the most common one are compared with the others.
     """
     percent = round(similarity * 100)
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("class")  # so that groups that overlap find the same links
-        names = table["class"].to_pylist()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
-        shingles = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
-        linked, out = Groups(len(names)), []
+        names = table["class"].to_numpy()
+        sets = [shingle_set(data, words) for data in as_bytes(table["text"])]
+        sizes = np.array([len(x) for x in sets])
+        shared = overlaps(sets)
+
+        def near(i: int) -> np.ndarray:
+            both = shared(i)
+            return 100 * both >= percent * (sizes + sizes[i] - both)
+
         if "known" in table.column_names:
-            first: dict[int, int] = {}
-            for i, known in enumerate(table["known"].to_pylist()):
-                linked.join(i, first.setdefault(known, i))
-        for i in range(1, len(names)):
-            for j in map(int, _alike(signatures, i, similarity)):
-                if linked.root(i) != linked.root(j):
-                    a, b = len(shingles[i]), len(shingles[j])
-                    if 100 * min(a, b) < percent * max(a, b):
-                        continue
-                    both = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
-                    if 100 * both >= percent * (a + b - both):
-                        linked.join(i, j)
-                        out.append((names[i], names[j]))
-        return pa.table({"src": pa.array([a for a, _ in out], pa.int64()), "dst": pa.array([b for _, b in out], pa.int64())})
-
-    return groups.join(sets, "class").groupBy(*keys).applyInArrow(link, "src long, dst long").distinct()
+            names = table["known"].to_numpy()
+            _, known, counts = np.unique(names, return_inverse=True, return_counts=True)
+            pairs = []
+            for i in np.flatnonzero(known != counts.argmax()).tolist():
+                found = np.flatnonzero(near(i) & (known != known[i]))
+                pairs += [(i, found[at]) for at in np.unique(known[found], return_index=True)[1]]
+        else:
+            pairs = [(i, j) for _, i, j in spanning_forest(len(names), near)]
+        a, b = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"src": names[a], "dst": names[b]})
+
+    # A fixed number of tasks: small rows here can mean much work, which merging by size would not see.
+    return groups.join(texts, "class").repartition(tasks, *keys).groupBy(*keys) \
+        .applyInArrow(link, "src long, dst long").distinct()
 
 
 def _outsiders(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -260,47 +278,59 @@ def _outsiders(nodes: DataFrame, components: DataFrame) -> DataFrame:
         .distinct()
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``member``, ``component``: one member's name for all that ``src`` and ``dst`` of the links connect.
+
+    Each round merges every node into its least neighbour and keeps the links between what is left.
+    Names are hashes, so chains of ever smaller neighbours stay short and few rounds are needed.
+    """
+    labels = links.select(F.col("src").alias("member"), F.col("src").alias("component")).limit(0)
+    first = True
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        merged = _stored(both.groupBy("src").agg(F.least("src", F.min("dst")).alias("into")), "merged")
+        if first:
+            labels, first = merged.select(F.col("src").alias("member"), F.col("into").alias("component")), False
+        else:
+            labels = labels.join(merged, F.col("component") == F.col("src"), "left") \
+                .select("member", F.coalesce("into", "component").alias("component"))
+        ends = merged.select(F.col("src").alias("dst"), F.col("into").alias("dst_into"))
+        links = _stored(links.join(merged, "src").join(ends, "dst").where("into <> dst_into")
+                        .select(F.col("into").alias("src"), F.col("dst_into").alias("dst")).distinct(), "links-left")
+    return _stored(labels, "components")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``id``, ``text_hash``, ``n_shingles`` and ``component_id``, the least id of the row's group."""
-    spark = docs.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    rows = stored(sketches(docs, words, id_col, text_col), "sketches")
-    classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(
-        F.first("signs").alias("signs"), F.first("signature").alias("signature"), F.min(F.struct("text_hash", "id")).alias("sample")), "classes")
+    rows = _stored(sketches(docs, words, id_col, text_col), "sketches")
+    classes = _stored(rows.where("n_shingles > 0").groupBy("class").agg(
+        F.first("signs").alias("signs"), F.first("roots").alias("roots"), F.first("signature").alias("signature"),
+        F.min(_row_key()).alias("key")), "classes")
     nodes = tree_nodes(classes, similarity)
-    groups = stored(_look_alikes(_chunked(nodes), classes, similarity), "groups")
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(data, words).tobytes() for data in as_bytes(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)],
-                                             names=["class", "shingles", "signature"])
+    groups = _stored(_look_alikes(_chunked(nodes), classes, similarity), "groups")
 
     compared = groups.select("class").union(nodes.where(F.col("members") > NODE).select("class")).distinct()
-    wanted = stored(classes.join(compared, "class").select("class", "signature", "sample.*")
-                    .withColumnRenamed("id", "sample_id"), "wanted")
+    wanted = _stored(classes.select("class", "key").join(compared, "class"), "wanted")
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
-                        docs[text_col].alias("text"))
-    texts = _among(texts, wanted)
-    sets = texts.join(wanted, (texts["text_hash"] == wanted["text_hash"]) & texts["id"].eqNullSafe(wanted["sample_id"])) \
-        .select("class", "text", "signature").mapInArrow(shingles, "class long, shingles binary, signature binary")
-    sets = stored(sets.groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("signature").alias("signature")),
-                  "sets")
-    links = stored(_confirm(groups, sets, similarity, ["group"]), "links")
-    components = connected_components(spark, links).select(F.col("node").alias("member"), "component")
-    if not nodes.where(F.col("members") > NODE).isEmpty():
-        more = stored(_confirm(_outsiders(nodes, components), sets, similarity, ["node", "part", "other"]), "more-links")
-        if not more.isEmpty():
-            components = connected_components(spark, links.unionByName(more)) \
-                .select(F.col("node").alias("member"), "component")
-    placed = rows.join(components, (F.col("class") == F.col("member")) & (F.col("n_shingles") > 0), "left") \
+                        docs[text_col].alias("text")).select(_row_key().alias("key"), "text")
+    texts = _stored(_among(texts, wanted).groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key")
+                   .select("class", "text"), "texts")
+    links = _stored(_confirm(groups, texts, words, similarity, ["group"]), "links")
+    components = linked_components(links)
+    placed = rows.join(components, F.col("class") == F.col("member"), "left") \
         .select("id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class")).alias("group"))
+    if not nodes.where(F.col("members") > NODE).isEmpty():
+        more = linked_components(_stored(_confirm(_outsiders(nodes, components), texts, words, similarity,
+                                                  ["node", "part", "other"]), "more-links"))
+        placed = placed.join(more, F.col("group") == F.col("member"), "left") \
+            .select("id", "text_hash", "n_shingles", F.coalesce("component", "group").alias("group"))
     least = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("least"))
     return placed.join(least, "group", "left").select(
         "id", "text_hash", "n_shingles", F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("least"))
