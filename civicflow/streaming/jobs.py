@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civicflow.functions.jsonx import nested_record_hash
 from civicflow.operators.clean import STAGING_EVICTION_COLUMNS, staged_eviction_rows, staged_request_rows
@@ -120,46 +118,37 @@ FIRST_ARRIVAL = T.StructType([
 ])
 
 
-def _first_arrival(key, batches, state):
-    """Emit a record identity once: its earliest row in the first batch that holds it.
-
-    Chunks of a group are folded one at a time, keeping only the earliest
-    row, so a record repeated many times never sits whole in memory.
-    """
-    order = ["ingested_at", "source_file", "row_number"]
-    best = None
-    for chunk in batches:
-        if state.exists or chunk.empty:
-            continue
-        first = chunk.sort_values(order, kind="stable").head(1)
-        if best is None or tuple(first[order].iloc[0]) < tuple(best[order].iloc[0]):
-            best = first
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield best[["row_hash", "source_file", "row_number", "ingested_at"]]
-
-
 def start_first_arrival_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the first arrival of each request record from a landing stream.
 
     Identity is the stable record hash; the keyed state remembers every
-    identity seen, so a repeat is dropped however late it comes.  The
-    Parquet sink commits through the checkpoint (exactly once).
+    identity seen with its earliest row and the times of the first and last
+    batch that held it.  Where these are one batch, the identity is new;
+    otherwise the row is a repeat and dropped, however late it comes.  Each
+    batch has a folder of its own (read with :func:`read_batches`), which a
+    repeated batch writes anew.
     """
     reader = spark.readStream.schema(LANDING_SOURCE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     ship_to_workers(spark)
+    # The digest is kept as bytes, half the size of its text.  Missing values sort last.
+    order = [part for name in ("ingested_at", "source_file", "row_number")
+             for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
     rows = reader.parquet(landing_dir).select(
-        nested_record_hash("data").alias("row_hash"), "source_file", "row_number", "ingested_at")
-    firsts = rows.groupBy("row_hash").applyInPandasWithState(
-        _first_arrival, FIRST_ARRIVAL, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    return (firsts.writeStream.format("parquet").option("path", sink_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+        F.unhex(nested_record_hash("data")).alias("digest"), F.struct(*order).alias("row"),
+        F.current_timestamp().alias("batch_time"))
+    seen = rows.groupBy("digest").agg(F.min("row").alias("row"), F.min("batch_time").alias("first_batch"),
+                                      F.max("batch_time").alias("last_batch"))
+    firsts = seen.where(F.col("first_batch") == F.col("last_batch")).select(
+        F.lower(F.hex("digest")).alias("row_hash"), "row.source_file", "row.row_number", "row.ingested_at")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, sink_dir, batch_id)
+
+    return (firsts.writeStream.outputMode("update").foreachBatch(keep)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_daily_district_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,

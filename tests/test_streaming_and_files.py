@@ -91,6 +91,16 @@ def test_first_arrival_stream_keeps_earliest(spark, tmp_path):
     assert len(first) == 1 and first[0].source_file == "a.json"
 
 
+def test_first_arrival_stream_keeps_its_state_without_a_call_per_record(spark, tmp_path):
+    src, sink, ck = (str(tmp_path / n) for n in ("src", "sink", "ck"))
+    for _ in range(2):
+        _landing_rows(spark, [("a.json", i, json.dumps({"n": i}), T0) for i in range(50)]).write.mode("append").parquet(src)
+        query = S.start_first_arrival_stream(spark, src, sink, ck)
+        query.awaitTermination()
+        assert [o.operatorName for o in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    assert S.read_batches(spark, sink, S.FIRST_ARRIVAL).count() == 50
+
+
 def test_daily_counts_stream_counts_late_rows_once(spark, tmp_path):
     src, sink, ck = (str(tmp_path / n) for n in ("src", "sink", "ck"))
     r1 = json.dumps({"service_request_id": "1", "opened_date": "2024-01-05", "district": 3})
