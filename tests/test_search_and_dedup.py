@@ -252,3 +252,16 @@ def test_embeddings_are_created_once_per_text(spark, tmp_path):
     oak = [r for r in table if r.case_id == "3"][0]
     assert oak.text == "Noise | loud | music | 2 OAK ST | late"
     assert json.loads(oak.meta) == {"district": None, "opened_date": None, "category": "Noise"}
+
+
+def test_centroids_of_vectors_without_clusters_settle_in_few_steps(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(4000, 8)).astype(np.float32)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "emb_id long, embedding array<float>")
+    steps, step = [], I._list_means
+    monkeypatch.setattr(I, "_list_means", lambda *args: steps.append(1) or step(*args))
+    centers, members = I.train_centroids(spark, docs, n_lists=12)
+    units = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    best = np.argmax(units @ centers.T, axis=1)
+    means = np.array([units[best == i].sum(axis=0) for i in range(12)])
+    assert np.abs(means / np.linalg.norm(means, axis=1, keepdims=True) - centers).max() < 1e-4
+    assert members.tolist() == np.bincount(best, minlength=12).tolist() and len(steps) < 150
