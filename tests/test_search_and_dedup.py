@@ -265,3 +265,11 @@ def test_centroids_of_vectors_without_clusters_settle_in_few_steps(spark, monkey
     means = np.array([units[best == i].sum(axis=0) for i in range(12)])
     assert np.abs(means / np.linalg.norm(means, axis=1, keepdims=True) - centers).max() < 1e-4
     assert members.tolist() == np.bincount(best, minlength=12).tolist() and len(steps) < 150
+
+
+def test_text_matches_are_found_without_moving_texts(spark):
+    docs = spark.createDataFrame([(1, "b x x a a b"), (2, "a c"), (3, None)], "emb_id long, text string")
+    queries = spark.createDataFrame([(7, "B, a"), (8, "a"), (9, "a zz"), (10, None)], "query_id long, text string")
+    found = S.text_match(docs, queries)
+    assert sorted(map(tuple, found.collect())) == [(7, 1), (8, 1), (8, 2)]
+    assert not re.search(r"hashpartitioning\([^)]*emb_id", found._jdf.queryExecution().executedPlan().toString())
