@@ -273,3 +273,12 @@ def test_text_matches_are_found_without_moving_texts(spark):
     found = S.text_match(docs, queries)
     assert sorted(map(tuple, found.collect())) == [(7, 1), (8, 1), (8, 2)]
     assert not re.search(r"hashpartitioning\([^)]*emb_id", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_cosines_of_many_queries_are_held_in_parts(monkeypatch):
+    monkeypatch.setattr(S, "COSINES", 12)
+    vectors, mat = np.eye(9, 4), np.arange(20.0).reshape(5, 4)
+    asked = np.array([0, 2, 3, 5, 8])
+    found = list(S._cosines(vectors, asked, mat))
+    assert [q for q, _ in found] == asked.tolist()
+    assert all((cos == mat @ vectors[q]).all() and cos.base.size <= 12 for q, cos in found)
