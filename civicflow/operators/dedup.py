@@ -3,21 +3,29 @@
 Candidate pairs are only ever formed inside exact blocking keys taken from
 the matching rule itself (address and day window for near copies; address,
 date and one-deletion variants of the id for fuzzy ids), so no step builds
-all pairs of a group.  Every join is an equi-join; adaptive execution splits
-skewed join partitions (one busy address).
+all pairs of a group.  Every join is an equi-join.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.dates import ISO_DATE
 from civicflow.functions.text import normalize_address, normalize_text
-from civicflow.functions.vectors import cosine, with_norm
+from civicflow.functions.vectors import with_norm
+from civicflow.session import ship_to_workers
 
 NEAR_MIN_COSINE = 0.98
 NEAR_MAX_DAYS = 3
+# Days of one address whose rows are compared together.
+PERIOD_DAYS = 32
+# Rows of one address and period above which they are cut into parts.
+PART = 4096
+# Later rows that a task compares at once.
+COMPARED = 256
 
 
 def corpus_keys(vectors: DataFrame) -> DataFrame:
@@ -44,12 +52,28 @@ def exact_duplicates(keys: DataFrame) -> DataFrame:
                          F.when(F.col("emb_id") != F.col("_first"), F.col("_first")).alias("duplicate_of"))
 
 
-def earliest_partner(pairs: DataFrame) -> DataFrame:
-    """For each later row b, its earliest partner a by (opened_date, emb_id)."""
-    order = F.struct(F.col("a_date").alias("k1"), F.col("a_id").alias("k2"))
-    return pairs.groupBy(F.col("b_id").alias("emb_id")).agg(
-        F.min_by(F.struct(F.col("a_id").alias("duplicate_of"), *[c for c in pairs.columns
-                                                              if c == "cosine"]), order).alias("w"))
+def _earlier_copies(min_cos: float, max_days: int):
+    """applyInArrow function: each later row of a group with its earliest near-identical earlier row."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("day", "ascending"), ("emb_id", "ascending")])
+        ids, days = table["emb_id"].to_numpy(), table["day"].to_numpy()
+        early, late = (np.flatnonzero(table[side].to_numpy()) for side in ("early", "late"))
+        vectors = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+        vectors = vectors.reshape(len(ids), -1) / table["norm"].to_numpy()[:, None]
+        found = []
+        for at in range(0, len(late), COMPARED):
+            part = late[at:at + COMPARED]
+            near = early[(days[early] >= days[part[0]] - max_days) & (early < part[-1])]
+            if not len(near):
+                continue
+            cosines = vectors[part] @ vectors[near].T
+            match = (cosines > min_cos) & (near < part[:, None]) & (days[near] >= days[part][:, None] - max_days)
+            first = match.argmax(axis=1)  # rows are in order, so the first match is the earliest
+            found += [(part[i], near[first[i]], cosines[i, first[i]]) for i in np.flatnonzero(match.any(axis=1))]
+        b, a = (np.array([f[i] for f in found], dtype=np.int64) for i in (0, 1))
+        return pa.table({"emb_id": ids[b], "duplicate_of": ids[a], "day": days[a].astype(np.int32),
+                         "cosine": np.array([f[2] for f in found], dtype=np.float64)})
+    return compare
 
 
 def near_duplicates(candidates: DataFrame, min_cos: float = NEAR_MIN_COSINE,
@@ -57,32 +81,36 @@ def near_duplicates(candidates: DataFrame, min_cos: float = NEAR_MIN_COSINE,
     """(emb_id, duplicate_of, cosine) for rows with a near-identical earlier row.
 
     Rows match when cosine > ``min_cos`` (strict), addresses are equal and the
-    opened dates are at most ``max_days`` apart.  Candidate pairs are formed
-    from keys only: the earlier row is emitted under each day of its window,
-    the later row under its own day, so the equi-join on (address, day)
-    yields exactly the pairs in range.  Vectors then join each side by id,
-    so no vector is copied per day of the window.
+    opened dates are at most ``max_days`` apart.  Rows of one address and
+    period are compared where they lie together, so no pair is ever moved; a
+    row near the end of a period is also an earlier row of the next one.  The
+    rows of a busy address are cut into parts, each pair of which is compared
+    by a task of its own.
     """
+    ship_to_workers(candidates.sparkSession)
     usable = with_norm(candidates.where(F.col("address").isNotNull() & F.col("opened_date").isNotNull())
                        .select("emb_id", "address", "opened_date", "embedding"))
-    vectors = usable.select("emb_id", "embedding", "norm")
-    early = usable.select(
-        F.col("emb_id").alias("a_id"), F.col("address").alias("a_addr"), F.col("opened_date").alias("a_date"),
-        F.explode(F.sequence(F.lit(0), F.lit(max_days))).alias("shift"))
-    early = early.withColumn("day", F.date_add("a_date", F.col("shift"))).drop("shift")
-    late = usable.select(F.col("emb_id").alias("b_id"), F.col("address").alias("b_addr"),
-                         F.col("opened_date").alias("b_date"))
-    pairs = early.join(late, (F.col("a_addr") == F.col("b_addr")) & (F.col("day") == F.col("b_date")))
-    pairs = pairs.where((F.col("a_date") < F.col("b_date"))
-                        | ((F.col("a_date") == F.col("b_date")) & (F.col("a_id") < F.col("b_id"))))
-    pairs = pairs.select("a_id", "a_date", "b_id")
-    pairs = pairs.join(vectors.select(F.col("emb_id").alias("a_id"), F.col("embedding").alias("a_v"),
-                                      F.col("norm").alias("a_n")), "a_id")
-    pairs = pairs.join(vectors.select(F.col("emb_id").alias("b_id"), F.col("embedding").alias("b_v"),
-                                      F.col("norm").alias("b_n")), "b_id")
-    pairs = pairs.withColumn("cosine", cosine("a_v", "b_v", "a_n", "b_n")).where(F.col("cosine") > min_cos)
-    best = earliest_partner(pairs.select("a_id", "a_date", "b_id", "cosine"))
-    return best.select("emb_id", F.col("w.duplicate_of").alias("duplicate_of"), F.col("w.cosine").alias("cosine"))
+    day = F.unix_date("opened_date")
+    period = F.floor(day / PERIOD_DAYS).cast("int")
+    usable = usable.withColumn("day", day).withColumn("period", F.explode(F.array_distinct(F.array(
+        period, F.floor((day + max_days) / PERIOD_DAYS).cast("int"))))) \
+        .withColumn("late", F.col("period") == period)
+    keys = ["address", "period"]
+    sizes = usable.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late")).where("n > 1 AND n_late > 0")
+    rows = usable.join(sizes, keys).withColumn("parts", F.ceil(F.col("n") / PART).cast("int")) \
+        .withColumn("own", F.pmod(F.xxhash64("emb_id"), F.col("parts")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    # A pair of parts (i, j) holds the later rows of part i and the earlier rows of part j.
+    as_late = F.transform(every, lambda j: F.struct(F.col("own").alias("i"), j.alias("j"), F.col("late").alias("late"),
+                                                    (j == F.col("own")).alias("early")))
+    as_early = F.transform(F.filter(every, lambda i: i != F.col("own")), lambda i: F.struct(
+        i.alias("i"), F.col("own").alias("j"), F.lit(False).alias("late"), F.lit(True).alias("early")))
+    placed = rows.withColumn("p", F.explode(F.concat(as_late, as_early))).where("p.late OR p.early") \
+        .select(*keys, "p.i", "p.j", "p.late", "p.early", "emb_id", "day", "embedding", "norm")
+    found = placed.groupBy(*keys, "i", "j").applyInArrow(
+        _earlier_copies(min_cos, max_days), "emb_id long, duplicate_of long, day int, cosine double")
+    best = found.groupBy("emb_id").agg(F.min_by(F.struct("duplicate_of", "cosine"), F.struct("day", "duplicate_of")).alias("w"))
+    return best.select("emb_id", "w.duplicate_of", "w.cosine")
 
 
 def deletion_variants(column: str) -> F.Column:

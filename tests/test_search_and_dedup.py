@@ -282,3 +282,22 @@ def test_cosines_of_many_queries_are_held_in_parts(monkeypatch):
     found = list(S._cosines(vectors, asked, mat))
     assert [q for q, _ in found] == asked.tolist()
     assert all((cos == mat @ vectors[q]).all() and cos.base.size <= 12 for q, cos in found)
+
+
+def test_near_duplicates_at_a_busy_address_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(D, "PART", 16)
+    monkeypatch.setattr(D, "COMPARED", 5)
+    rng = np.random.default_rng(5)
+    kinds = rng.normal(size=(6, 8))
+    rows = [(i, "1 A ST", dt.date(2024, 1, 1) + dt.timedelta(days=int(rng.integers(0, 70))),
+             (kinds[rng.integers(0, 6)] + rng.normal(size=8) * 0.05).astype(np.float32).tolist()) for i in range(150)]
+    df = spark.createDataFrame(rows, "emb_id long, address string, opened_date date, embedding array<float>")
+    unit = {r[0]: np.array(r[3]) / np.linalg.norm(r[3]) for r in rows}
+    expected = {}
+    for b, _, late, _ in rows:
+        earlier = [(early, a) for a, _, early, _ in rows
+                   if (early, a) < (late, b) and (late - early).days <= 3 and unit[a] @ unit[b] > 0.98]
+        if earlier:
+            expected[b] = min(earlier)[1]
+    assert len(expected) > 20
+    assert {r.emb_id: r.duplicate_of for r in D.near_duplicates(df).collect()} == expected
