@@ -17,24 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def hashed_vector(toks, dim: int) -> np.ndarray:
+    """Signed hashed token counts of one text, of unit length; an array takes an eighth of a list's memory."""
+    vec = np.zeros(dim, dtype=np.float64)
+    if toks is not None:
+        for tok in toks:
+            digest = hashlib.md5(tok.encode("utf-8")).digest()
+            index = int.from_bytes(digest[:8], "big") % dim
+            vec[index] += 1.0 if digest[8] & 1 else -1.0
+    n = np.linalg.norm(vec)
+    if n > 0:
+        vec /= n
+    return vec.astype(np.float32)
+
+
 def hashing_encoder(dim: int = 768):
     """Return an encoder Column -> Column of signed hashed token counts, unit length."""
 
-    def encode_one(toks) -> list[float]:
-        vec = np.zeros(dim, dtype=np.float64)
-        if toks is not None:
-            for tok in toks:
-                digest = hashlib.md5(tok.encode("utf-8")).digest()
-                index = int.from_bytes(digest[:8], "big") % dim
-                vec[index] += 1.0 if digest[8] & 1 else -1.0
-        n = np.linalg.norm(vec)
-        if n > 0:
-            vec /= n
-        return vec.astype(np.float32).tolist()
-
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(token_arrays: pd.Series) -> pd.Series:
-        return token_arrays.map(encode_one)
+        return token_arrays.map(lambda toks: hashed_vector(toks, dim))
 
     def encoder(token_column: Column) -> Column:
         return encode(token_column)

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from civicflow.functions.encoders import hashed_vector
 from civicflow.operators import dedup as D
 from civicflow.operators import ivf as I
 from civicflow.operators import search as S
@@ -301,3 +302,8 @@ def test_near_duplicates_at_a_busy_address_equal_brute_force(spark, monkeypatch)
             expected[b] = min(earlier)[1]
     assert len(expected) > 20
     assert {r.emb_id: r.duplicate_of for r in D.near_duplicates(df).collect()} == expected
+
+
+def test_hashed_vectors_take_four_bytes_a_component():
+    vector = hashed_vector(["a", "b", "a"], 64)
+    assert vector.nbytes == 256 and abs(np.linalg.norm(vector) - 1) < 1e-6
