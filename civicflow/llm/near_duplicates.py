@@ -108,7 +108,8 @@ def _mean_similarity() -> F.Column:
 def tree_nodes(classes: DataFrame, similarity: float) -> DataFrame:
     """``node``, ``class`` and ``members``: every node with two classes or more that isn't branched.
 
-    Signatures are only read where a path is chosen; what is shuffled by node is two numbers.
+    Signatures are only read where a path is chosen, once for each tree: below a branched node they go
+    along with its classes.  Elsewhere, what is shuffled by node is two numbers.
     """
     spark = classes.sparkSession
     rows = classes.select("class", "signs", F.posexplode("roots").alias("tree", "value")) \
@@ -121,19 +122,22 @@ def tree_nodes(classes: DataFrame, similarity: float) -> DataFrame:
         level = spark.read.parquet(path)
         large = level.where(F.col("members") > NODE)
         if depth == DEPTH or large.isEmpty():
+            level = level.select("node", "class", "members")
             return level if out is None else out.unionByName(level)
         alike = large.groupBy("node") \
             .agg((_mean_similarity() >= similarity - SLACK).alias("alike"))
         path = scratch_path(spark, f"large-nodes-{depth}")
         large.join(alike, "node").write.parquet(path)
         large = spark.read.parquet(path)
-        done = level.where(F.col("members") <= NODE).unionByName(large.where("alike").drop("alike"))
+        done = level.where(F.col("members") <= NODE).select("node", "class", "members") \
+            .unionByName(large.where("alike").select("node", "class", "members"))
         out = done if out is None else out.unionByName(done)
         large = large.where("NOT alike")
         coordinate = F.pmod(F.xxhash64("node", "branch"), F.lit(COORDINATES)).cast("int")
-        rows = large.join(classes.select("class", "signature"), "class") \
-            .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))) \
-            .select("class", "signs", F.xxhash64("node", "branch", F.substring("signature", coordinate + 1, F.lit(1)))
+        if depth == 0:
+            large = large.join(classes.select("class", "signature"), "class")
+        rows = large.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))) \
+            .select("class", "signs", "signature", F.xxhash64("node", "branch", F.substring("signature", coordinate + 1, F.lit(1)))
                     .alias("node"))
 
 
@@ -259,22 +263,24 @@ def _confirm(groups: DataFrame, texts: DataFrame, words: int, similarity: float,
 def _outsiders(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """``node``, ``part``, ``other``, ``class``, ``known``: chunks of large nodes beside those outside the main group.
 
-    Those outside are few as a rule and dealt into as few ``other`` chunks as hold them.
+    Nodes with the same main group, which most trees have, are taken as one named by it, so that its
+    classes are compared once.  Those outside are few as a rule and dealt into as few ``other`` chunks as hold them.
     """
     known = nodes.where(F.col("members") > NODE).join(components, F.col("class") == F.col("member"), "left") \
         .select("node", "class", F.coalesce("component", "class").alias("known"))
     counts = known.groupBy("node", "known").agg(F.count("*").alias("n"))
-    main = counts.groupBy("node").agg(F.max_by("known", "n").alias("main"), F.sum("n").alias("members"),
-                                      (F.sum("n") - F.max("n")).alias("beside")).where("beside > 0")
+    main = counts.groupBy("node").agg(F.max_by("known", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    merged = known.join(main, "node").select(F.col("main").alias("node"), "class", "known").distinct()
+    sizes = merged.groupBy("node").agg(F.count("*").alias("members"), F.count_if(F.col("known") != F.col("node")).alias("beside"))
 
     def at(count: str) -> tuple[F.Column, F.Column]:
         chunks = F.ceil(F.col(count) / (NODE // 2)).cast("int")
         return F.pmod(F.xxhash64("class"), chunks).cast("int"), F.explode(F.sequence(F.lit(0), chunks - 1))
 
     (part, parts), (other, others) = at("members"), at("beside")
-    mixed = known.join(main, "node")
+    mixed = merged.join(sizes, "node")
     return mixed.select("node", part.alias("part"), others.alias("other"), "class", "known") \
-        .unionByName(mixed.where("known != main").select("node", parts.alias("part"), other.alias("other"), "class", "known")) \
+        .unionByName(mixed.where("known != node").select("node", parts.alias("part"), other.alias("other"), "class", "known")) \
         .distinct()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicflow.llm.decontamination import benchmark_hits, compile_patterns, search
 from civicflow.llm.language import fit_model, language_of, subwords, train_languages
 from civicflow.llm.lines import SHARED_LINES_SQL, drop_shared_lines, shared_line_removal
-from civicflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from civicflow.llm.near_duplicates import _outsiders, drop_near_duplicates, near_duplicate_groups
 from civicflow.llm.ngram_lm import score_texts
 from civicflow.llm.packing import WordIds, best_fit_plan, pack_documents
 from civicflow.llm.shards import balanced_shards
@@ -89,6 +89,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(odd_documents(spark, []), words=4).count() == 0
 
 
+def test_a_group_in_many_nodes_meets_those_outside_it_once(spark, monkeypatch):
+    monkeypatch.setattr("civicflow.llm.near_duplicates.NODE", 16)
+    nodes = spark.createDataFrame([(node, c, 41) for node in range(7) for c in range(100, 141)], "node long, class long, members long")
+    components = spark.createDataFrame([(c, 100) for c in range(100, 140)], "member long, component long")
+    rows = _outsiders(nodes, components).collect()
+    places = defaultdict(set)
+    for r in rows:
+        places[r["class"]].add((r.node, r.part, r.other))
+    assert all(len(places[c]) == 1 and places[c] <= places[140] for c in range(100, 140))
+    assert len(rows) == 40 + len(places[140]) and len(places[140]) == 6
+
+
 def test_large_groups_are_cut_and_rejoined(spark, monkeypatch):
     monkeypatch.setattr("civicflow.llm.near_duplicates.NODE", 16)
     rng = np.random.default_rng(2)
