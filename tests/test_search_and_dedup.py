@@ -108,6 +108,30 @@ def test_ivf_full_probe_equals_exact_and_fixed_point(spark):
     assert approx == exact
 
 
+def test_centroids_settle_in_single_precision_and_are_confirmed_in_double(spark, monkeypatch):
+    docs, _ = _random_corpus(spark)
+    steps, list_means = [], I._list_means
+
+    def checked(points, centers, precision):
+        steps.append(precision)
+        members, means = list_means(points, centers, precision)
+        if len(steps) == 1:
+            for same, exact in zip((members, means), list_means(points, centers)):
+                assert np.allclose(same, exact, atol=1e-6)
+        return members, means
+
+    monkeypatch.setattr(I, "_list_means", checked)
+    centers, members = I.train_centroids(spark, docs, n_lists=6)
+    assert steps[0] is np.float32 and steps[-1] is np.float64
+    vectors = np.array([r.u for r in S.usable_vectors(docs, "emb_id").collect()], dtype=np.float64)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argmax(vectors @ centers.T, axis=1)
+    assert np.bincount(nearest, minlength=6).tolist() == members.tolist()
+    for i, center in enumerate(centers):
+        mean = vectors[nearest == i].mean(axis=0)
+        assert np.abs(mean / np.linalg.norm(mean) - center).max() <= 1e-4
+
+
 def test_vector_index_equals_direct_search_and_prunes(spark, tmp_path):
     docs, queries = _random_corpus(spark)
     path = str(tmp_path / "index")
