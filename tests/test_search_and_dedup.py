@@ -138,6 +138,7 @@ def test_vector_index_equals_direct_search_and_prunes(spark, tmp_path):
     probes = I.write_index(spark, docs, path, queries, k=20, n_lists=6)
     centers = np.array([r.centroid for r in spark.read.parquet(f"{path}/centroids").orderBy("list_id").collect()])
     assert spark.read.parquet(f"{path}/lists").count() == S.usable_vectors(docs, "emb_id").count()
+    assert len(list((tmp_path / "index" / "lists").glob("list_id=*/*.parquet"))) == 6  # small lists stay whole
     exact = {tuple(r) for r in S.cosine_topk(spark, docs, queries, 20).collect()}
     assert {tuple(r) for r in I.search_index(spark, path, queries, 20, probes=6).collect()} == exact
     for n in (1, 2, probes):
